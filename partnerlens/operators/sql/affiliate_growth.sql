@@ -1,0 +1,64 @@
+WITH dim AS (
+    SELECT a.marker, CASE WHEN p.marker IS NULL THEN 0 ELSE 1 END AS flag_child,
+           date_trunc('month', a.created_at) AS reg_month
+    FROM users u
+    JOIN affiliate_infos a ON a.affiliate_id = u.id AND a.internal = 0
+    LEFT JOIN affiliate_infos p ON p.affiliate_id = u.parent_id AND p.internal = 0
+),
+months AS (
+    SELECT DISTINCT date_trunc('month', pdate) AS report_month FROM all_dates
+    WHERE pdate BETWEEN DATE '2014-01-01' AND DATE '2020-11-30'
+),
+base AS (
+    SELECT m.report_month,
+           count(CASE WHEN d.flag_child = 1 AND d.reg_month = m.report_month THEN 1 END) AS new_child,
+           count(CASE WHEN d.flag_child = 0 AND d.reg_month = m.report_month THEN 1 END) AS new_non_child,
+           count(CASE WHEN d.flag_child = 1 AND d.reg_month < m.report_month THEN 1 END) AS old_child,
+           count(CASE WHEN d.flag_child = 0 AND d.reg_month < m.report_month THEN 1 END) AS old_non_child
+    FROM months m LEFT JOIN dim d ON d.reg_month <= m.report_month
+    GROUP BY 1
+),
+rows AS (
+    SELECT date_trunc('month', l.booked_at) AS report_month, l.marker, l.campaign_id,
+           d.flag_child, d.reg_month
+    FROM actions l JOIN dim d ON d.marker = l.marker
+    WHERE l.type = 'action' AND l.action_type = 'booking' AND l.action_state = 'paid'
+      AND l.booked_at >= TIMESTAMP '2014-01-01 00:00:00'
+),
+network AS (
+    SELECT report_month,
+           count(DISTINCT CASE WHEN flag_child = 1 AND reg_month = report_month THEN marker END) AS nc,
+           count(DISTINCT CASE WHEN flag_child = 0 AND reg_month = report_month THEN marker END) AS nn,
+           count(DISTINCT CASE WHEN flag_child = 1 AND reg_month < report_month THEN marker END) AS oc,
+           count(DISTINCT CASE WHEN flag_child = 0 AND reg_month < report_month THEN marker END) AS onn
+    FROM rows WHERE campaign_id NOT IN (0, 100, 101) GROUP BY 1
+),
+core AS (
+    SELECT report_month,
+           count(DISTINCT CASE WHEN flag_child = 1 AND reg_month = report_month THEN marker END) AS nc,
+           count(DISTINCT CASE WHEN flag_child = 0 AND reg_month = report_month THEN marker END) AS nn,
+           count(DISTINCT CASE WHEN flag_child = 1 AND reg_month < report_month THEN marker END) AS oc,
+           count(DISTINCT CASE WHEN flag_child = 0 AND reg_month < report_month THEN marker END) AS onn
+    FROM rows WHERE campaign_id IN (100, 101) GROUP BY 1
+),
+anyseg AS (
+    SELECT report_month,
+           count(DISTINCT CASE WHEN flag_child = 1 AND reg_month = report_month THEN marker END) AS nc,
+           count(DISTINCT CASE WHEN flag_child = 0 AND reg_month = report_month THEN marker END) AS nn,
+           count(DISTINCT CASE WHEN flag_child = 1 AND reg_month < report_month THEN marker END) AS oc,
+           count(DISTINCT CASE WHEN flag_child = 0 AND reg_month < report_month THEN marker END) AS onn
+    FROM rows WHERE campaign_id NOT IN (0) GROUP BY 1
+)
+SELECT CAST(b.report_month AS DATE) AS report_month,
+       CAST(b.new_child AS BIGINT) AS new_child, CAST(b.new_non_child AS BIGINT) AS new_non_child,
+       CAST(b.old_child AS BIGINT) AS old_child, CAST(b.old_non_child AS BIGINT) AS old_non_child,
+       CAST(n.nc AS BIGINT) AS new_child_active_network, CAST(n.nn AS BIGINT) AS new_non_child_active_network,
+       CAST(n.oc AS BIGINT) AS old_child_active_network, CAST(n.onn AS BIGINT) AS old_non_child_active_network,
+       CAST(c.nc AS BIGINT) AS new_child_active_core, CAST(c.nn AS BIGINT) AS new_non_child_active_core,
+       CAST(c.oc AS BIGINT) AS old_child_active_core, CAST(c.onn AS BIGINT) AS old_non_child_active_core,
+       CAST(a.nc AS BIGINT) AS new_child_active_any, CAST(a.nn AS BIGINT) AS new_non_child_active_any,
+       CAST(a.oc AS BIGINT) AS old_child_active_any, CAST(a.onn AS BIGINT) AS old_non_child_active_any
+FROM base b
+LEFT JOIN network n ON n.report_month = b.report_month
+LEFT JOIN core c ON c.report_month = b.report_month
+LEFT JOIN anyseg a ON a.report_month = b.report_month
