@@ -365,3 +365,10 @@ def binomial_tests_fdr(spark: SparkSession, tables_dir: str, p: float = 0.5,
     return (stats.benjamini_hochberg(tests, "p_value")
             .select("experiment_id", "k", "n", "p_value", "q_value",
                     (F.col("q_value") <= F.lit(float(fdr))).alias("significant")))
+
+
+def affiliate_ltv_forecast(spark: SparkSession, tables_dir: str, as_of: Date = DEFAULT_END,
+                           horizon: int = 24, since: Date = DEFAULT_SINCE) -> DataFrame:
+    from partnerlens.operators.forecast import affiliate_ltv_forecast as forecast
+    t = _t(spark, tables_dir)
+    return forecast(t.actions, _dim(t, since), as_of, horizon, since)
