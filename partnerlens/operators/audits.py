@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens.functions.ledger import (
-    DEFAULT_END, DEFAULT_SINCE, EXCLUDED_CAMPAIGNS, USD_TYPE, booked_from, is_booking,
+    DEFAULT_END, DEFAULT_SINCE, EXCLUDED_CAMPAIGNS, USD_TYPE, as_date, booked_from, is_booking,
     is_paid_booking, is_paid_payout, month_start, usd, usd_minus)
 from partnerlens.operators.stats import describe_with_variation
 
@@ -96,7 +96,6 @@ def registry_flags(users: DataFrame, affiliates: DataFrame,
                    as_of: str | dt.date = DEFAULT_END,
                    earliest: str | dt.date = "2000-01-01") -> DataFrame:
     """Every affiliate row with one boolean per registry problem and ``flagged``."""
-    from partnerlens.functions.ledger import as_date
     u = users.select(F.col("id").alias("affiliate_id"), "parent_id",
                      F.lit(True).alias("_is_user"))
     parent_users = users.select(F.col("id").alias("parent_id"),
@@ -130,13 +129,16 @@ def registry_flags(users: DataFrame, affiliates: DataFrame,
     return flags.withColumn("flagged", any_flag)
 
 
+REGISTRY_ISSUE_COLUMNS = ("affiliate_id", "marker", "no_user", "no_created",
+                          "created_out_of_range", "internal_unknown", "parent_missing",
+                          "parent_self", "parent_not_affiliate", "parent_internal")
+
+
 def affiliate_registry_issues(users: DataFrame, affiliates: DataFrame,
                               as_of: str | dt.date = DEFAULT_END) -> DataFrame:
     """Affiliates with at least one registry problem, one flag per problem."""
     return (registry_flags(users, affiliates, as_of).where(F.col("flagged"))
-            .select("affiliate_id", "marker", "no_user", "no_created", "created_out_of_range",
-                    "internal_unknown", "parent_missing", "parent_self",
-                    "parent_not_affiliate", "parent_internal"))
+            .select(*REGISTRY_ISSUE_COLUMNS))
 
 
 def clean_registry(users: DataFrame, affiliates: DataFrame,
