@@ -26,7 +26,8 @@ from partnerlens.operators.lifecycle import merge_order_snapshot, order_current_
 from partnerlens.operators.referrals import affiliate_dimension
 from partnerlens.plans import reports
 from partnerlens.plans.refresh import load_and_refresh
-from partnerlens.plans.sinks import key_bucket, overwrite_partitions, replace_table
+from partnerlens.plans.sinks import (
+    current_table, key_bucket, overwrite_partitions, replace_table)
 from partnerlens.session import build_session, checkpoint_root
 from partnerlens.sources import Tables
 
@@ -81,7 +82,7 @@ def merge_order_snapshot_table(spark: SparkSession, snapshot_table: str, new_row
         overwrite_partitions(first, snapshot_table, ["bucket"])
         return
     touched = incoming.select("bucket").distinct()
-    stored = spark.table(snapshot_table).join(touched, "bucket", "left_semi")
+    stored = current_table(spark, snapshot_table).join(touched, "bucket", "left_semi")
     done = stored.where(F.col("last_batch") == int(batch_id)).select("bucket").distinct()
     todo_stored = stored.join(done, "bucket", "left_anti")
     todo_new = incoming.join(done, "bucket", "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from partnerlens.functions.ledger import (
     DEFAULT_SINCE, EXCLUDED_CAMPAIGNS, booked_from, is_paid_booking, month_start)
 from partnerlens.operators.referrals import monthly_earnings
-from partnerlens.plans.sinks import overwrite_partitions, table_location
+from partnerlens.plans.sinks import current_table, overwrite_partitions, table_location
 from partnerlens.session import checkpoint_root
 
 
@@ -90,7 +90,7 @@ def refresh_report_table(spark: SparkSession, report_table: str, landed_table: s
     """
     checkpoint_root(spark)
     months = months.checkpoint()
-    landed = spark.table(landed_table).join(months, "report_month", "left_semi")
+    landed = current_table(spark, landed_table).join(months, "report_month", "left_semi")
     report = monthly_earnings(landed.select(*LANDED_COLUMNS), dim, since, excluded_campaigns)
     overwrite_partitions(report.checkpoint(), report_table, ["report_month"], location)
 

@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from partnerlens.session import checkpoint_root
 
 
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a table with fresh file listings.
+
+    Writes made from another session (a streaming micro-batch runs in a
+    clone of the session) do not invalidate this session's cached listing.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] | None = None,
                   location: str | None = None) -> None:
     """Make ``df`` the whole content of ``table``, creating it if needed.
@@ -44,9 +54,17 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     if not spark.catalog.tableExists(table):
         replace_table(df, table, partition_by, location)
         return
-    columns = spark.table(table).columns
-    (df.select(*columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(table))
+    columns = current_table(spark, table).columns
+    # insertInto takes the overwrite mode from the session, not from writer
+    # options; switch it to dynamic for this write only
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, previous)
+    spark.catalog.refreshTable(table)
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
@@ -69,7 +87,7 @@ def upsert_by_key(changes: DataFrame, table: str, keys: Sequence[str],
         overwrite_partitions(incoming, table, ["bucket"], location)
         return
     touched = incoming.select("bucket").distinct()
-    stored = (spark.table(table).join(touched, "bucket", "left_semi")
+    stored = (current_table(spark, table).join(touched, "bucket", "left_semi")
               .join(incoming.select(*keys), list(keys), "left_anti"))
     checkpoint_root(spark)
     merged = stored.unionByName(incoming).checkpoint()

@@ -31,7 +31,8 @@ from partnerlens.operators.audits import LEDGER_COLUMNS
 from partnerlens.operators.lifecycle import _snapshot_columns, order_state_partials
 from partnerlens.operators.stats import bernoulli_counts
 from partnerlens.plans.refresh import land_batch, refresh_report_table, touched_months
-from partnerlens.plans.sinks import overwrite_partitions, table_location, upsert_by_key
+from partnerlens.plans.sinks import (
+    current_table, overwrite_partitions, table_location, upsert_by_key)
 from partnerlens.session import checkpoint_root
 
 
@@ -88,11 +89,12 @@ def ledger_dedup_stream(actions: DataFrame, table: str, checkpoint: str,
         rows = (batch.select(*LEDGER_COLUMNS).dropDuplicates(["internal_id"])
                 .withColumn("booking_month", month_start("booked_at")).checkpoint())
         if spark.catalog.tableExists(table):
-            seen = (spark.table(table)
+            seen = (current_table(spark, table)
                     .join(rows.select("booking_month").distinct(), "booking_month", "left_semi")
                     .select("internal_id"))
             rows = rows.join(seen, "internal_id", "left_anti")
-            rows.select(*spark.table(table).columns).write.insertInto(table)
+            rows.select(*current_table(spark, table).columns).write.insertInto(table)
+            spark.catalog.refreshTable(table)
         else:
             overwrite_partitions(rows, table, ["booking_month"], table_location(location_root, table))
 

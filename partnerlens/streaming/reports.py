@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partnerlens.operators.audits import LEDGER_COLUMNS
 from partnerlens.operators.referrals import affiliate_dimension
+from partnerlens.plans.sinks import current_table
 from partnerlens.session import fresh_checkpoint_path
 from partnerlens.sources import Tables, read_stream
 from partnerlens.streaming import jobs
@@ -37,7 +38,7 @@ def streaming_bernoulli_counts(spark: SparkSession, tables_dir: str,
         read_stream(spark, tables_dir, "taste_trials", max_files_per_trigger), table,
         f"{run}/checkpoint", available_now=True, location_root=f"{run}/tables")
     q.awaitTermination()
-    return spark.table(table).select("experiment_id", "k", "n")
+    return current_table(spark, table).select("experiment_id", "k", "n")
 
 
 def streaming_order_current_state(spark: SparkSession, tables_dir: str,
@@ -47,7 +48,7 @@ def streaming_order_current_state(spark: SparkSession, tables_dir: str,
         read_stream(spark, tables_dir, "action_log", max_files_per_trigger), table,
         f"{run}/checkpoint", available_now=True, location_root=f"{run}/tables")
     q.awaitTermination()
-    return spark.table(table).select("id", "marker", "campaign_id", "action_state", "booked_at",
+    return current_table(spark, table).select("id", "marker", "campaign_id", "action_state", "booked_at",
                                      "updated_at", "versions", "first_updated_at")
 
 
@@ -58,7 +59,7 @@ def streaming_ledger_dedup(spark: SparkSession, tables_dir: str,
         read_stream(spark, tables_dir, "actions", max_files_per_trigger), table,
         f"{run}/checkpoint", available_now=True, location_root=f"{run}/tables")
     q.awaitTermination()
-    return spark.table(table).select(*LEDGER_COLUMNS)
+    return current_table(spark, table).select(*LEDGER_COLUMNS)
 
 
 def streaming_monthly_earnings(spark: SparkSession, tables_dir: str,
@@ -73,4 +74,4 @@ def streaming_monthly_earnings(spark: SparkSession, tables_dir: str,
         f"{table}_landed", f"{run}/checkpoint", available_now=True,
         location_root=f"{run}/tables")
     q.awaitTermination()
-    return spark.table(table).select(*EARNINGS_COLUMNS)
+    return current_table(spark, table).select(*EARNINGS_COLUMNS)
