@@ -154,21 +154,54 @@ def binomial_tests(counts: DataFrame, p: float | str = 0.5) -> DataFrame:
     return joined.drop("_p")
 
 
+def _p_bucket(p: F.Column, per_octave: int = 16, floor_exp: int = 1100) -> F.Column:
+    """Order-preserving bucket of a probability on a fixed logarithmic grid.
+
+    Bucket 0 holds p = 0 (and anything below 2^-floor_exp); higher buckets hold
+    larger p-values.  The grid does not depend on the data, so the number of
+    buckets is bounded whatever the number of tests.
+    """
+    scaled = F.floor(F.log2(p) * F.lit(per_octave)) + F.lit(floor_exp * per_octave + 1)
+    return F.when(p <= 0, F.lit(0)).otherwise(F.greatest(scaled, F.lit(0))).cast("long")
+
+
 def benjamini_hochberg(tests: DataFrame, p_value: str = "p_value") -> DataFrame:
     """Benjamini-Hochberg q-values: q_(i) = min over j >= i of p_(j) m / j, capped at 1.
 
-    Experiments are first counted per distinct p-value (p-values depend only
-    on (n, k), so this table is far smaller than the experiments), and the
-    ranking window runs over that table.  Equal p-values get equal q-values.
+    Tests are first counted per distinct p-value (p-values depend only on
+    (n, k), so there are far fewer of them than tests).  Ranks and the
+    running minimum are then computed without a global sort: distinct
+    p-values fall into buckets of a fixed logarithmic grid, per-bucket totals
+    (a table bounded by the grid) give each bucket its offset and its
+    minimum, and the windows run within buckets in parallel.  Equal p-values
+    get equal q-values.
     """
-    blocks = tests.groupBy(p_value).agg(F.count(F.lit(1)).alias("_cnt"))
-    asc = (Window.orderBy(p_value)
-           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    everything = Window.partitionBy()
-    ranked = (blocks.withColumn("_last_rank", F.sum("_cnt").over(asc))
-              .withColumn("_m", F.sum("_cnt").over(everything))
-              .withColumn("_bh", F.col(p_value) * F.col("_m") / F.col("_last_rank")))
-    desc = (Window.orderBy(F.desc(p_value))
+    blocks = (tests.where(F.col(p_value).isNotNull())
+              .groupBy(p_value).agg(F.count(F.lit(1)).alias("_cnt"))
+              .withColumn("_bucket", _p_bucket(F.col(p_value))))
+    # rank of the last test with each p-value = tests in lower buckets + running count
+    per_bucket = blocks.groupBy("_bucket").agg(F.sum("_cnt").alias("_bucket_cnt"))
+    below = (Window.orderBy("_bucket")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = (per_bucket
+               .withColumn("_offset", F.sum("_bucket_cnt").over(below) - F.col("_bucket_cnt"))
+               .withColumn("_m", F.sum("_bucket_cnt").over(Window.partitionBy())))
+    within = (Window.partitionBy("_bucket").orderBy(p_value)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (blocks.join(F.broadcast(offsets.select("_bucket", "_offset", "_m")), "_bucket")
+              .withColumn("_rank", F.col("_offset") + F.sum("_cnt").over(within))
+              .withColumn("_bh", F.col(p_value) * F.col("_m") / F.col("_rank")))
+    # running minimum from the largest p-value down: within the bucket, then
+    # the minimum over all higher buckets
+    bucket_min = ranked.groupBy("_bucket").agg(F.min("_bh").alias("_bmin"))
+    above = (Window.orderBy(F.desc("_bucket"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (bucket_min.withColumn("_carry", F.min("_bmin").over(above.rowsBetween(
+        Window.unboundedPreceding, -1))).select("_bucket", "_carry"))
+    down = (Window.partitionBy("_bucket").orderBy(F.desc(p_value))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    q = ranked.select(p_value, F.least(F.min("_bh").over(desc), F.lit(1.0)).alias("q_value"))
+    q = (ranked.join(F.broadcast(carried), "_bucket")
+         .select(p_value, F.least(F.min("_bh").over(down),
+                                  F.coalesce("_carry", F.lit(float("inf"))),
+                                  F.lit(1.0)).alias("q_value")))
     return tests.join(q, p_value, "left")

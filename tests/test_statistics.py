@@ -112,3 +112,22 @@ def test_counts_over_whole_table(spark):
     counts = reports.bernoulli_counts(spark, tables)
     trials = spark.read.parquet(f"{tables}/taste_trials.parquet")
     assert counts.agg(F.sum("n")).first()[0] == trials.where("outcome IS NOT NULL").count()
+
+
+def test_benjamini_hochberg_many_values_with_ties(spark):
+    import random
+    rng = random.Random(7)
+    pool = [0.0, 1.0, 1e-300, 0.05] + [rng.random() ** 3 for _ in range(150)]
+    pvals = [rng.choice(pool) for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(pvals)), "experiment_id long, p_value double")
+    got = {r.experiment_id: r.q_value for r in stats.benjamini_hochberg(df).collect()}
+    m = len(pvals)
+    ordered = sorted(pvals)
+    last_rank = {p: max(i + 1 for i, v in enumerate(ordered) if v == p) for p in set(pvals)}
+    suffix = [0.0] * m
+    best = float("inf")
+    for j in range(m - 1, -1, -1):
+        best = min(best, ordered[j] * m / (j + 1))
+        suffix[j] = best
+    for i, p in enumerate(pvals):
+        assert got[i] == pytest.approx(min(suffix[last_rank[p] - 1], 1.0), rel=1e-12, abs=1e-300)
