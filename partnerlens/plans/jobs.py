@@ -29,7 +29,7 @@ from partnerlens.plans.refresh import load_and_refresh
 from partnerlens.plans.sinks import (
     current_table, key_bucket, overwrite_partitions, replace_table)
 from partnerlens.session import build_session, checkpoint_root
-from partnerlens.sources import Tables
+from partnerlens.sources import SCHEMAS, Tables
 
 # Reports whose table is partitioned, and by what.
 PARTITIONING = {
@@ -116,18 +116,34 @@ def _parse_params(pairs: Sequence[str]) -> dict:
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
-    parser.add_argument("report", help="report name, e.g. monthly_earnings")
+    parser.add_argument("report", help="report name (e.g. monthly_earnings), or one of "
+                        "ledger_replay_dedup, registry, order_snapshot, earnings_refresh")
     parser.add_argument("--tables", required=True, help="folder with <table>.parquet files")
     parser.add_argument("--table", required=True, help="catalog table to write")
     parser.add_argument("--param", action="append", default=[],
                         help="report parameter as key=value (JSON values allowed)")
+    parser.add_argument("--clean-table", help="registry: table of unflagged affiliates")
+    parser.add_argument("--new-rows", help="order_snapshot, earnings_refresh: Parquet folder "
+                        "of newly loaded rows")
+    parser.add_argument("--batch-id", type=int, help="increasing id of the loaded batch")
+    parser.add_argument("--landed-table", help="earnings_refresh: table of landed ledger rows")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
+    params = _parse_params(args.param)
     if args.report == "ledger_replay_dedup":
         write_clean_ledger(spark, args.tables, args.table)
+    elif args.report == "registry":
+        write_registry(spark, args.tables, args.table, args.clean_table, **params)
+    elif args.report == "order_snapshot":
+        rows = spark.read.schema(SCHEMAS["action_log"]).parquet(args.new_rows)
+        merge_order_snapshot_table(spark, args.table, rows, args.batch_id, **params)
+    elif args.report == "earnings_refresh":
+        rows = spark.read.schema(SCHEMAS["actions"]).parquet(args.new_rows)
+        refresh_monthly_earnings_table(spark, args.tables, rows, args.batch_id, args.table,
+                                       args.landed_table, **params)
     else:
-        run_report(spark, args.report, args.tables, args.table, **_parse_params(args.param))
+        run_report(spark, args.report, args.tables, args.table, **params)
 
 
 if __name__ == "__main__":

@@ -98,3 +98,12 @@ def test_refresh_table_rerun_leaves_it_unchanged(spark):
                                             landed)
     expected = reports.monthly_earnings(spark, tables)
     assert same_rows(current_table(spark, report).select(*expected.columns), expected)
+
+
+def test_command_line_writes_report(spark):
+    table = name("cli")
+    jobs.main(["menu_price_variation", "--tables", data_dir("sf0.001"), "--table", table,
+               "--param", "threshold=25"])
+    got = current_table(spark, table)
+    expected = reports.menu_price_variation(spark, data_dir("sf0.001"), threshold=25)
+    assert same_rows(got.select(*expected.columns), expected)
