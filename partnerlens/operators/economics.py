@@ -23,9 +23,13 @@ from partnerlens.functions.ledger import (
 
 def lifetime_bookings(actions: DataFrame, dim: DataFrame,
                       since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
-    """Per affiliate: first and last paid booking month, bookings and USD money."""
+    """Per affiliate: first and last paid booking month, bookings and USD money.
+
+    The ledger is aggregated per marker first and only then tested for
+    membership in ``dim``, so the join sees one row per marker, not a hot
+    marker's ledger rows.
+    """
     return (actions.where(is_paid_booking() & booked_from(since))
-            .join(dim.select("marker"), "marker", "left_semi")
             .select("marker", "internal_id", month_start("booked_at").alias("m"),
                     usd("action_profit").alias("revenue"),
                     usd("affiliate_commission").alias("commission"),
@@ -36,17 +40,16 @@ def lifetime_bookings(actions: DataFrame, dim: DataFrame,
                  F.count_distinct("internal_id").alias("bookings"),
                  F.sum("revenue").cast(USD_TYPE).alias("revenue"),
                  F.sum("commission").cast(USD_TYPE).alias("commission"),
-                 F.sum("margin").cast(USD_TYPE).alias("margin")))
+                 F.sum("margin").cast(USD_TYPE).alias("margin"))
+            .join(dim.select("marker"), "marker", "left_semi"))
 
 
 def lifetime_payouts(actions: DataFrame, dim: DataFrame,
                      since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
     """Per referred child: first and last month, count and USD value of the
     paid payouts it caused.  No backing booking is required here."""
-    children = dim.where(F.col("flag_child") == 1).select(
-        F.col("marker").alias("referral_marker"))
+    children = dim.where(F.col("flag_child") == 1).select("marker")
     return (actions.where(is_paid_payout() & booked_from(since))
-            .join(children, "referral_marker", "left_semi")
             .select(F.col("referral_marker").alias("marker"), "internal_id",
                     month_start("booked_at").alias("m"),
                     usd("affiliate_commission").alias("commission"))
@@ -54,7 +57,8 @@ def lifetime_payouts(actions: DataFrame, dim: DataFrame,
             .agg(F.min("m").alias("payouts_month_min"),
                  F.max("m").alias("payouts_month_max"),
                  F.count_distinct("internal_id").alias("payouts_ref"),
-                 F.sum("commission").cast(USD_TYPE).alias("payouts_profit")))
+                 F.sum("commission").cast(USD_TYPE).alias("payouts_profit"))
+            .join(children, "marker", "left_semi"))
 
 
 def affiliate_profile(actions: DataFrame, dim: DataFrame,

@@ -209,14 +209,16 @@ def parent_referral_income(actions: DataFrame,
 
 def _reconciliation_sides(actions: DataFrame, dim: DataFrame,
                           core_campaigns: Sequence[int], period: F.Column):
-    """Booking side per (month, marker) and payout side per (month, child)."""
+    """Booking side per (month, marker) and payout side per (month, child).
+
+    Both sides are aggregated per (month, marker) before the membership test
+    against the dimension, so the semi joins see one row per key.
+    """
     month = month_start("booked_at").alias("report_month")
     dim_markers = dim.select("marker")
-    children = dim.where(F.col("flag_child") == 1).select(
-        F.col("marker").alias("referral_marker"))
+    children = dim.where(F.col("flag_child") == 1).select("marker")
     bookings = (actions.where(is_paid_booking() & period
                               & F.col("campaign_id").isin(list(core_campaigns)))
-                .join(dim_markers, "marker", "left_semi")
                 .select(month, "marker", "internal_id",
                         usd("action_profit").alias("revenue"),
                         usd("affiliate_commission").alias("commission"),
@@ -225,18 +227,19 @@ def _reconciliation_sides(actions: DataFrame, dim: DataFrame,
                 .agg(F.count_distinct("internal_id").alias("bookings"),
                      F.sum("revenue").cast(USD_TYPE).alias("revenue"),
                      F.sum("commission").cast(USD_TYPE).alias("commission"),
-                     F.sum("margin").cast(USD_TYPE).alias("profit")))
+                     F.sum("margin").cast(USD_TYPE).alias("profit"))
+                .join(dim_markers, "marker", "left_semi"))
     booked_ids = (actions.where(is_paid_booking() & period)
                   .select(month, "id").distinct())
     payouts = (actions.where(is_paid_payout() & period)
-               .join(children, "referral_marker", "left_semi")
                .select(month, "id", "referral_marker", "marker", "internal_id",
                        usd("affiliate_commission").alias("commission"))
                .join(booked_ids, ["report_month", "id"], "left_semi")
                .groupBy("report_month", F.col("referral_marker").alias("marker"))
                .agg(F.count_distinct("internal_id").alias("payouts_number"),
                     F.sum("commission").cast(USD_TYPE).alias("payouts_value"),
-                    F.max("marker").alias("parent_marker")))
+                    F.max("marker").alias("parent_marker"))
+               .join(children, "marker", "left_semi"))
     return bookings, payouts
 
 
@@ -303,22 +306,31 @@ def referral_program_margin(actions: DataFrame, dim: DataFrame,
                             since: str | dt.date = DEFAULT_SINCE,
                             excluded_campaigns: Sequence[int] = EXCLUDED_CAMPAIGNS
                             ) -> DataFrame:
-    """Per month: margin on children's bookings against payouts to their parents."""
+    """Per month: margin on children's bookings against payouts to their parents.
+
+    Money is first summed per (month, child), then kept for referred children
+    only and rolled up to the month; decimal sums are exact, so the order of
+    the two steps does not change the totals.
+    """
     children = dim.where(F.col("flag_child") == 1).select("marker")
     margin = (actions.where(is_paid_booking() & booked_from(since)
                             & F.col("campaign_id").isNotNull()
                             & ~F.col("campaign_id").isin(list(excluded_campaigns)))
-              .join(children, "marker", "left_semi")
-              .select(month_start("booked_at").alias("report_month"),
+              .select(month_start("booked_at").alias("report_month"), "marker",
                       usd_margin().alias("margin"))
+              .groupBy("report_month", "marker")
+              .agg(F.sum("margin").alias("margin"))
+              .join(children, "marker", "left_semi")
               .groupBy("report_month")
               .agg(F.sum("margin").cast(USD_TYPE).alias("child_margin")))
     paid = (actions.where(is_paid_payout() & booked_from(since))
-            .join(children.withColumnRenamed("marker", "referral_marker"),
-                  "referral_marker", "left_semi")
             .join(paid_booking_ids(actions, since), "id", "left_semi")
             .select(month_start("booked_at").alias("report_month"),
+                    F.col("referral_marker").alias("marker"),
                     usd("affiliate_commission").alias("payout"))
+            .groupBy("report_month", "marker")
+            .agg(F.sum("payout").alias("payout"))
+            .join(children, "marker", "left_semi")
             .groupBy("report_month")
             .agg(F.sum("payout").cast(USD_TYPE).alias("payouts")))
     joined = margin.join(paid, "report_month", "full")
