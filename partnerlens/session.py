@@ -8,12 +8,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall-clock arithmetic, adaptive execution
 # (runtime partition coalescing, skew-join splitting, broadcast conversion by
-# measured size) and no web UI.
+# measured size), streaming state in RocksDB (state of every order or
+# experiment ever seen lives on local disk with incremental changelog
+# checkpoints, not on the executor heap) and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
