@@ -35,7 +35,7 @@ def affiliate_dimension(users: DataFrame, affiliates: DataFrame,
     An affiliate is external when ``internal = 0``; it must also be a user.
     The parent is the external affiliate whose ``affiliate_id`` is the user's
     ``parent_id``; a missing, internal or non-affiliate parent leaves the
-    affiliate a non-child.  Keys are unique by contract (one affiliate row per
+    affiliate a non-child.  Keys are taken as unique (one affiliate row per
     account, one marker per affiliate), so the joins do not multiply rows.
     """
     external = affiliates.where(F.col("internal") == 0)
