@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.ledger import (
@@ -338,3 +338,57 @@ def referral_program_margin(actions: DataFrame, dim: DataFrame,
     return joined.select("report_month", "child_margin",
                          payouts.cast(USD_TYPE).alias("payouts"),
                          usd_minus("child_margin", payouts).alias("net"))
+
+
+def referral_payback(actions: DataFrame, dim: DataFrame,
+                     since: str | dt.date = DEFAULT_SINCE,
+                     excluded_campaigns: Sequence[int] = EXCLUDED_CAMPAIGNS) -> DataFrame:
+    """Per referred child: the margin its own paid bookings earned, the backed
+    payouts its parent received for it, and the month in which the child's
+    cumulative margin first covered those payouts in full.
+
+    Margin and payouts follow ``referral_program_margin``.  Only children with
+    a booking margin or a payout appear.  ``payback_month`` is NULL when the
+    child caused no payout (nothing to pay back) or never earned enough;
+    ``months_to_payback`` counts from the registration month (0 = same month).
+    Both sides are reduced to one row per (child, month) first, so the running
+    sum is a window over one child's months, bounded by the calendar.
+    """
+    children = dim.where(F.col("flag_child") == 1).select(
+        "marker", "parent_marker", "child_reg_month")
+    month = month_start("booked_at").alias("report_month")
+    margin = (actions.where(is_paid_booking() & booked_from(since)
+                            & F.col("campaign_id").isNotNull()
+                            & ~F.col("campaign_id").isin(list(excluded_campaigns)))
+              .select("marker", month, usd_margin().alias("margin"))
+              .groupBy("marker", "report_month")
+              .agg(F.sum("margin").alias("margin")))
+    paid = (actions.where(is_paid_payout() & booked_from(since))
+            .join(paid_booking_ids(actions, since), "id", "left_semi")
+            .select(F.col("referral_marker").alias("marker"), month,
+                    usd("affiliate_commission").alias("payout"))
+            .groupBy("marker", "report_month")
+            .agg(F.sum("payout").alias("payout")))
+    monthly = (margin.join(paid, ["marker", "report_month"], "full")
+               .join(children, "marker", "inner"))
+    zero = usd_zero()
+    running = (Window.partitionBy("marker").orderBy("report_month")
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy("marker")
+    steps = monthly.select(
+        "marker", "parent_marker", "child_reg_month", "report_month",
+        F.sum(F.coalesce("margin", zero)).over(running).alias("cum_margin"),
+        F.sum(F.coalesce("margin", zero)).over(whole).alias("total_margin"),
+        F.sum(F.coalesce("payout", zero)).over(whole).alias("total_payouts"))
+    covered = (F.col("total_payouts") > 0) & (F.col("cum_margin") >= F.col("total_payouts"))
+    per_child = (steps.groupBy("marker", "parent_marker", "child_reg_month")
+                 .agg(F.max("total_margin").cast(USD_TYPE).alias("margin"),
+                      F.max("total_payouts").cast(USD_TYPE).alias("payouts"),
+                      F.min(F.when(covered, F.col("report_month"))).alias("payback_month")))
+    return per_child.select(
+        "marker", "parent_marker", "child_reg_month", "margin", "payouts",
+        usd_minus("margin", "payouts").alias("net"),
+        (F.col("margin") >= F.col("payouts")).alias("paid_back"),
+        "payback_month",
+        F.months_between("payback_month", "child_reg_month").cast("int")
+        .alias("months_to_payback"))
