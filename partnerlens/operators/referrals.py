@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from partnerlens.operators.economics import exact_rank_quantiles
 from partnerlens.functions.ledger import (
     CORE_CAMPAIGNS, DEFAULT_SINCE, EXCLUDED_CAMPAIGNS, USD_TYPE, booked_from,
     as_date, booked_in_months, is_paid_booking, is_paid_payout, month_start, usd,
@@ -392,3 +393,31 @@ def referral_payback(actions: DataFrame, dim: DataFrame,
         "payback_month",
         F.months_between("payback_month", "child_reg_month").cast("int")
         .alias("months_to_payback"))
+
+
+def referral_payback_cohorts(actions: DataFrame, dim: DataFrame,
+                             since: str | dt.date = DEFAULT_SINCE,
+                             excluded_campaigns: Sequence[int] = EXCLUDED_CAMPAIGNS
+                             ) -> DataFrame:
+    """Per registration month of referred children that caused payouts: how
+    many there are, how many earned their payouts back, their total margin and
+    payouts, and the median months to payback of those that did.
+
+    The median is the value at rank ceil(n / 2) among paid-back children,
+    exact, from a histogram of whole months per cohort.
+    """
+    costly = (referral_payback(actions, dim, since, excluded_campaigns)
+              .where(F.col("payouts") > 0))
+    totals = (costly.groupBy("child_reg_month")
+              .agg(F.count(F.lit(1)).alias("children"),
+                   F.count("payback_month").alias("paid_back_children"),
+                   F.sum("margin").cast(USD_TYPE).alias("margin"),
+                   F.sum("payouts").cast(USD_TYPE).alias("payouts")))
+    median = exact_rank_quantiles(costly, "child_reg_month", "months_to_payback",
+                                  {"median_months_to_payback": 0.5})
+    return (totals.join(median, "child_reg_month", "left")
+            .select("child_reg_month", "children", "paid_back_children",
+                    (F.col("paid_back_children") / F.col("children")).alias("paid_back_share"),
+                    "margin", "payouts",
+                    F.col("median_months_to_payback").cast("int")
+                    .alias("median_months_to_payback")))

@@ -107,6 +107,12 @@ def referral_payback(spark: SparkSession, tables_dir: str,
     return referrals.referral_payback(t.actions, _dim(t), since)
 
 
+def referral_payback_cohorts(spark: SparkSession, tables_dir: str,
+                             since: Date = DEFAULT_SINCE) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return referrals.referral_payback_cohorts(t.actions, _dim(t), since)
+
+
 # --- growth and cohorts -------------------------------------------------------
 
 def month_spine(spark: SparkSession, tables_dir: str, start: Date = DEFAULT_SINCE,

@@ -10,6 +10,8 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
+
 from partnerlens.operators import referrals
 from partnerlens.sources import SCHEMAS
 
@@ -86,7 +88,8 @@ def brute_force():
     return out
 
 
-def test_referral_payback_matches_brute_force(spark):
+@pytest.fixture(scope="module")
+def programme(spark):
     users = spark.createDataFrame([(a[0], a[1]) for a in ACCOUNTS], SCHEMAS["users"])
     affiliates = spark.createDataFrame(
         [(a[0], a[2], a[3], ts(a[4])) for a in ACCOUNTS], SCHEMAS["affiliate_infos"])
@@ -94,6 +97,11 @@ def test_referral_payback_matches_brute_force(spark):
         [(r[0], r[1], r[2], r[3], r[4], r[5], "booking", r[6], ts(r[7]), r[8], r[9],
           None if r[10] is None else Decimal(r[10])) for r in LEDGER], SCHEMAS["actions"])
     dim = referrals.affiliate_dimension(users, affiliates)
+    return actions, dim
+
+
+def test_referral_payback_matches_brute_force(programme):
+    actions, dim = programme
     got = {r.marker: (r.parent_marker, r.child_reg_month, float(r.margin), float(r.payouts),
                       float(r.net), r.paid_back, r.payback_month, r.months_to_payback)
            for r in referrals.referral_payback(actions, dim).collect()}
@@ -104,3 +112,13 @@ def test_referral_payback_matches_brute_force(spark):
     assert got[30][5] is False and got[30][6] is None
     assert got[40][3] == 0.0 and got[40][6] is None
     assert 50 not in got
+
+
+def test_payback_cohorts_roll_up_children_with_payouts(programme):
+    actions, dim = programme
+    got = [tuple(float(v) if isinstance(v, Decimal) else v for v in r)
+           for r in referrals.referral_payback_cohorts(actions, dim).collect()]
+    costly = [v for v in brute_force().values() if v[3] > 0]
+    # both costly children registered in February; one paid back after 2 months
+    assert got == [(dt.date(2019, 2, 1), 2, 1, 0.5, sum(v[2] for v in costly),
+                    sum(v[3] for v in costly), 2)]
