@@ -79,17 +79,23 @@ def doubled_payouts(actions: DataFrame) -> DataFrame:
 
 
 def bookings_before_registration(actions: DataFrame, affiliates: DataFrame) -> DataFrame:
-    """Per affiliate, paid bookings dated before its registration month."""
+    """Per affiliate, paid bookings dated before its registration month.
+
+    A booking is before the registration month exactly when its own month is,
+    so rows are first reduced to one per (marker, ledger unit, month); replayed
+    copies collapse map-side and only distinct units meet the registry.
+    """
     reg = (affiliates.where(F.col("created_at").isNotNull())
            .select("marker", month_start("created_at").alias("reg_month")))
-    return (actions.where(is_paid_booking())
-            .select("marker", "internal_id", "booked_at")
-            .join(reg, "marker", "inner")
-            .where(F.col("booked_at") < F.col("reg_month").cast("timestamp_ntz"))
+    units = (actions.where(is_paid_booking() & F.col("booked_at").isNotNull())
+             .groupBy("marker", "internal_id", month_start("booked_at").alias("m"))
+             .agg(F.min("booked_at").alias("first_at"), F.max("booked_at").alias("last_at")))
+    return (units.join(reg, "marker", "inner")
+            .where(F.col("m") < F.col("reg_month"))
             .groupBy("marker", "reg_month")
             .agg(F.count_distinct("internal_id").alias("bookings"),
-                 F.min("booked_at").alias("first_booked_at"),
-                 F.max("booked_at").alias("last_booked_at")))
+                 F.min("first_at").alias("first_booked_at"),
+                 F.max("last_at").alias("last_booked_at")))
 
 
 def registry_flags(users: DataFrame, affiliates: DataFrame,
