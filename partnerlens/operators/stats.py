@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.binomial import binom_pmf, explode_range
+from partnerlens.session import checkpoint_root
 
 # Relative slack when comparing probabilities for the two-sided test, so that
 # rounding never drops the mirror outcome of the observed count.
@@ -175,7 +176,13 @@ def benjamini_hochberg(tests: DataFrame, p_value: str = "p_value") -> DataFrame:
     (a table bounded by the grid) give each bucket its offset and its
     minimum, and the windows run within buckets in parallel.  Equal p-values
     get equal q-values.
+
+    ``tests`` is checkpointed to the shared checkpoint folder first: the
+    ranking reads it from several branches, and without the cut each branch
+    would recompute the tests from the raw trials.
     """
+    checkpoint_root(tests.sparkSession)
+    tests = tests.checkpoint()
     blocks = (tests.where(F.col(p_value).isNotNull())
               .groupBy(p_value).agg(F.count(F.lit(1)).alias("_cnt"))
               .withColumn("_bucket", _p_bucket(F.col(p_value))))
