@@ -146,10 +146,14 @@ def binomial_p_values(cases: DataFrame) -> DataFrame:
 def binomial_tests(counts: DataFrame, p: float | str = 0.5) -> DataFrame:
     """Attach exact one- and two-sided p-values to per-experiment (k, n) counts.
 
-    ``p`` is the null proportion, a number or the name of a column.
+    ``p`` is the null proportion, a number or the name of a column.  The
+    counts are checkpointed once to the shared checkpoint folder: p-values are
+    computed over their distinct (n, k, p) and joined back, and without the
+    cut both sides would aggregate the raw trials again.
     """
     p_col = F.col(p) if isinstance(p, str) else F.lit(float(p))
-    with_p = counts.withColumn("_p", p_col.cast("double"))
+    checkpoint_root(counts.sparkSession)
+    with_p = counts.withColumn("_p", p_col.cast("double")).checkpoint()
     pv = binomial_p_values(with_p.select("n", "k", F.col("_p").alias("p")))
     joined = with_p.join(pv.withColumnRenamed("p", "_p"), ["n", "k", "_p"], "left")
     return joined.drop("_p")
