@@ -102,3 +102,11 @@ def test_quantiles_lie_within_rank_tolerance(spark):
             target = math.ceil(q * n)
             positions = [i + 1 for i, v in enumerate(vs) if v == pytest.approx(est, rel=1e-12)]
             assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("name", ["binomial_test_two_sided", "binomial_tests_fdr"])
+def test_binomial_tests_do_not_rescan_trials(spark, name):
+    # the counts (and, for the FDR, the tests) are checkpointed once, so the
+    # returned plan reads the checkpoint instead of aggregating the trials again
+    text = plan_text(getattr(reports, name)(spark, data_dir("sf0.001")))
+    assert "taste_trials.parquet" not in text
