@@ -38,11 +38,13 @@ def label_domains(labels: DataFrame) -> DataFrame:
             .dropDuplicates(["doc_id"]))
 
 
-def _features(text: Column) -> tuple[Column, Column]:
-    """Number of words, and the different words and two-character word ends."""
-    words = words_of(text)
-    return F.size(words).alias("tokens"), F.array_distinct(F.concat(
-        words, F.transform(words, lambda w: F.concat(F.lit(" "), F.right(w, F.lit(2)))))).alias("features")
+def _with_features(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with the number of words, ``tokens``, and the different words and
+    two-character word ends, ``features``, in place of the text."""
+    rows = rows.withColumn("words", words_of(F.col(text))).drop(text)
+    rows = rows.select("*", F.size("words").alias("tokens"), F.array_distinct("words").alias("different"))
+    ends = F.transform("different", lambda w: F.concat(F.lit(" "), F.right(w, F.lit(2))))
+    return rows.withColumn("features", F.concat("different", F.array_distinct(ends))).drop("words", "different")
 
 
 def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str],
@@ -52,7 +54,7 @@ def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str],
     draw = F.pmod(F.xxhash64("doc_id", F.lit("domain")), F.lit(1 << 20)) / float(1 << 20)
     sample = domains.join(F.broadcast(size), "domain").where(draw < F.col("share")).select("doc_id", "domain")
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    found = saved(rows.select("domain", _features(F.col("text"))[1]))
+    found = saved(_with_features(rows.select("domain", "text"), "text").select("domain", "features"))
     seen = {r["domain"]: r["count"] for r in found.groupBy("domain").count().collect()}
     all_seen = {r["domain"]: r["count"] for r in domains.groupBy("domain").count().collect()}
     per = [F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(names)]
@@ -75,8 +77,7 @@ def posteriors(docs: DataFrame, weights: DataFrame, priors: list[float]) -> Data
     and blank ones included, gets the priors.
     """
     k = range(len(priors))
-    tokens, features = _features(docs["text"])
-    rows = docs.select("doc_id", tokens, features)
+    rows = _with_features(docs.select("doc_id", "text"), "text")
     rows = rows.select("doc_id", "tokens", F.posexplode(F.concat(F.array(F.lit("")), "features")).alias("at", "feature"))
     sums = (rows.join(F.broadcast(weights), "feature", "left").groupBy("doc_id")
             .agg(F.sum(F.when(F.col("at") == 0, F.col("tokens"))).alias("tokens"),
