@@ -31,7 +31,10 @@ def readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def cleaned(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop boilerplate lines, and documents that lose too much or are too poor."""
-    kept = quality_rules.judged(docs).where("kept")
+    # the partition number keeps Spark from moving the filter below the steps that
+    # work out the verdict, where it would repeat all of them within each other
+    judged = quality_rules.judged(docs).withColumn("partition", F.spark_partition_id())
+    kept = judged.where(F.col("kept") & (F.col("partition") >= 0))
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
