@@ -38,10 +38,10 @@ def ts_lit(value: str | dt.date) -> Column:
     """Midnight of a day as a ``timestamp_ntz`` literal.
 
     Comparing the raw timestamp with it (rather than ``to_date(ts)`` or a
-    month truncation) keeps the predicate pushable to the Parquet scan.
+    month truncation) keeps the predicate pushable to the Parquet scan.  The
+    literal is a date, so no time zone of the machine or the session shifts it.
     """
-    day = as_date(value)
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return F.lit(as_date(value)).cast("timestamp_ntz")
 
 
 def date_lit(value: str | dt.date) -> Column:

@@ -30,7 +30,7 @@ def parent_links(users: DataFrame) -> DataFrame:
                                  F.col("parent_id")).alias("parent")))
 
 
-def referral_tree(users: DataFrame, max_rounds: int = 64) -> DataFrame:
+def referral_tree(users: DataFrame) -> DataFrame:
     """Per account: top referrer (root_id), depth and whether it is in a cycle.
 
     Roots have depth 0 and are their own root.  Accounts on or leading into a
@@ -50,7 +50,7 @@ def referral_tree(users: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = (state.join(roots, "anc", "left")
              .withColumn("done", F.col("done") | F.col("_anc_is_root").isNotNull())
              .drop("_anc_is_root")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # distances double, so every walk ends or outgrows ``total``
         pending = state.where(~F.col("done") & (F.col("dist") <= total)).limit(1).count()
         if pending == 0:
             break

@@ -230,10 +230,14 @@ def state_transition_durations(action_log: DataFrame) -> DataFrame:
                       F.min(F.when(state == "cancelled", F.col("updated_at"))).alias("cancelled_at"))
                  .join(_order_campaign(rows), "id", "inner"))
 
+    def second_of_day(c: str) -> F.Column:
+        return (F.hour(c) * 3600 + F.minute(c) * 60).cast("double") + F.date_part(
+            F.lit("SECOND"), F.col(c)).cast("double")
+
     def gap_days(later: str, earlier: str) -> F.Column:
-        micros = (F.unix_micros(F.col(later).cast("timestamp"))
-                  - F.unix_micros(F.col(earlier).cast("timestamp")))
-        return micros / F.lit(86_400_000_000.0)
+        # from the wall-clock fields, so no zone's clock changes get in
+        return (F.datediff(F.to_date(later), F.to_date(earlier))
+                + (second_of_day(later) - second_of_day(earlier)) / 86_400.0)
 
     to_paid = gap_days("paid_at", "processing_at")
     to_cancel = gap_days("cancelled_at", "processing_at")

@@ -71,7 +71,8 @@ def merge_order_snapshot_table(spark: SparkSession, snapshot_table: str, new_row
 
     The snapshot is partitioned by a hash bucket of the order id and each
     bucket remembers the last batch merged into it, so only touched buckets
-    are rewritten and re-running a batch after a stop changes nothing.
+    are rewritten and re-running a batch, the last or an older one, changes
+    nothing.  Batch ids rise from one batch to the next.
     """
     checkpoint_root(spark)
     incoming = new_rows.withColumn("bucket", key_bucket(["id"], buckets)).checkpoint()
@@ -83,7 +84,7 @@ def merge_order_snapshot_table(spark: SparkSession, snapshot_table: str, new_row
         return
     touched = incoming.select("bucket").distinct()
     stored = current_table(spark, snapshot_table).join(touched, "bucket", "left_semi")
-    done = stored.where(F.col("last_batch") == int(batch_id)).select("bucket").distinct()
+    done = stored.where(F.col("last_batch") >= int(batch_id)).select("bucket").distinct()
     todo_stored = stored.join(done, "bucket", "left_anti")
     todo_new = incoming.join(done, "bucket", "left_anti")
     merged = (merge_order_snapshot(todo_stored, todo_new)

@@ -152,20 +152,20 @@ def affiliate_monthly_revenue(spark: SparkSession, tables_dir: str, since: Date
 
 
 def cohort_ltv(spark: SparkSession, tables_dir: str, since: Date = DEFAULT_SINCE,
-               end: Date = DEFAULT_END, max_age: int = 100) -> DataFrame:
+               end: Date = DEFAULT_END, max_age: int | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
     return cohorts.cohort_ltv(t.actions, _dim(t, since), _months(t, since, end), since, max_age)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str, since: Date = DEFAULT_SINCE,
-                     end: Date = DEFAULT_END, max_age: int = 100) -> DataFrame:
+                     end: Date = DEFAULT_END, max_age: int | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
     return cohorts.cohort_retention(t.actions, _dim(t, since), _months(t, since, end), since,
                                     max_age)
 
 
 def cumulative_cohort_ltv(spark: SparkSession, tables_dir: str, since: Date = DEFAULT_SINCE,
-                          end: Date = DEFAULT_END, max_age: int = 100) -> DataFrame:
+                          end: Date = DEFAULT_END, max_age: int | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
     return cohorts.cumulative_cohort_ltv(t.actions, _dim(t, since), _months(t, since, end),
                                          since, max_age)

@@ -82,15 +82,14 @@ def read_stream(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of one table under ``source_dir`` as a stream.
 
-    New files named ``<name>.parquet`` or ``<name>*.parquet`` that land in the
-    folder become new micro-batches.  The declared schema is required for
+    New files named ``<name>.parquet`` or ``<name>*.parquet``, and new part files in
+    folders of such names, become new micro-batches.  The declared schema is required for
     streaming file sources.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{name}*.parquet")
 
 
 class Tables:

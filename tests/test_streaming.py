@@ -111,3 +111,14 @@ def test_monthly_earnings_stream_with_restart(spark, stream_dir):
         q.awaitTermination()
     batch = monthly_earnings(t.actions, dim)
     assert same_rows(current_table(spark, table).select(*batch.columns), batch)
+
+
+def test_stream_reads_a_table_that_is_a_folder(spark):
+    tag, root = names()
+    trials = Tables(spark, data_dir("sf0.001")).taste_trials
+    trials.repartition(3).write.parquet(f"{root}/taste_trials.parquet")
+    jobs.bernoulli_counts_stream(
+        read_stream(spark, root, "taste_trials"), f"folder_{tag}", f"{root}/ckpt",
+        available_now=True, location_root=f"{root}/tables").awaitTermination()
+    assert same_rows(current_table(spark, f"folder_{tag}").select("experiment_id", "k", "n"),
+                     bernoulli_counts(trials))
