@@ -25,7 +25,16 @@ LABELLED_PER_DOMAIN = 3000
 # Features of the classifier, the most telling ones; this bounds its table.
 MAX_FEATURES = 50_000
 MIN_DOCUMENTS = 5
+# As many documents like the average are added to those of each domain.
+SHRINKAGE = 10.0
+# A feature marks a domain that has it at least so many times as often as all do, and
+# so many standard deviations more often than chance would give.  Common words, which
+# tell languages apart rather than domains, mark none.
+MIN_RATIO = 2.0
+MIN_DEVIATIONS = 5.0
 STEPS = 25
+# What stands for the log share of a domain that is never predicted.
+NEVER = -1e6
 TOLERANCE = 1e-4
 
 
@@ -49,7 +58,14 @@ def _with_features(rows: DataFrame, text: str) -> DataFrame:
 
 def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str],
                 per_domain: int = LABELLED_PER_DOMAIN) -> tuple[DataFrame, list[float]]:
-    """(feature, weights): log odds of a feature per domain, and the log priors."""
+    """(feature, weights): log odds of a feature in each domain, and each domain's log
+    probability of a text without any of the features, times its share.
+
+    Only labelled documents that are in ``docs`` count.  How often a domain has a
+    feature is drawn towards how often all have it, so a domain with few documents or
+    none claims no text for words that it was never seen with.
+    """
+    domains = saved(domains.join(docs.select("doc_id"), "doc_id", "left_semi"))
     size = domains.groupBy("domain").agg((F.lit(float(per_domain)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("domain")), F.lit(1 << 20)) / float(1 << 20)
     sample = domains.join(F.broadcast(size), "domain").where(draw < F.col("share")).select("doc_id", "domain")
@@ -60,21 +76,29 @@ def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str],
     per = [F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(names)]
     counts = found.select("domain", F.explode("features").alias("feature")).groupBy("feature") \
         .agg(*per, F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
-    rate = [(F.col(f"n{i}") + 0.1) / (seen.get(d, 0) + 1.0) for i, d in enumerate(names)]
-    middle = sum(map(F.log, rate)) / len(names)
-    weights = F.array(*[F.log(r) - middle for r in rate])
-    spread = F.array_max("weights") - F.array_min("weights")
-    table = counts.select("feature", weights.alias("weights"), "n") \
-        .orderBy((spread * F.sqrt("n")).desc(), "feature").limit(MAX_FEATURES).select("feature", "weights")
-    total = sum(all_seen.values()) + len(names)
-    return saved(table), [math.log((all_seen.get(d, 0) + 1) / total) for d in names]
+    usual = F.col("n") / max(1, sum(seen.values()))
+    rate = [(F.col(f"n{i}") + SHRINKAGE * usual) / (seen.get(d, 0) + SHRINKAGE) for i, d in enumerate(names)]
+    due = [seen.get(d, 0) * usual for d in names]
+    deviations = F.greatest(*[
+        F.when(F.col(f"n{i}") >= MIN_RATIO * e, (F.col(f"n{i}") - e) / F.sqrt(F.greatest(e, F.lit(1e-9))))
+        for i, e in enumerate(due)])
+    table = saved(counts.select("feature", deviations.alias("deviations"),
+                                F.array(*[F.log(r) - F.log(1 - r) for r in rate]).alias("weights"),
+                                *[F.log(1 - r).alias(f"without{i}") for i, r in enumerate(rate)])
+                  .where(F.col("deviations") >= MIN_DEVIATIONS)
+                  .orderBy(F.col("deviations").desc(), "feature").limit(MAX_FEATURES))
+    without = table.agg(*[F.coalesce(F.sum(f"without{i}"), F.lit(0.0)) for i in range(len(names))]).first()
+    # a domain that no document is labelled with is never predicted
+    return table.select("feature", "weights"), [
+        w + (math.log(all_seen[d] / sum(all_seen.values())) if d in all_seen else NEVER)
+        for d, w in zip(names, without)]
 
 
 def posteriors(docs: DataFrame, weights: DataFrame, priors: list[float]) -> DataFrame:
     """(doc_id, tokens, p): the probability of each domain, in the order of ``priors``.
 
-    Rows that repeat an id count as one text.  A text without known features, NULL
-    and blank ones included, gets the priors.
+    Rows that repeat an id count as one text.  Texts without known features, NULL
+    and blank ones included, all get the same, by ``priors`` alone.
     """
     k = range(len(priors))
     rows = _with_features(docs.select("doc_id", "text"), "text")

@@ -122,6 +122,14 @@ def test_mix_reaches_its_targets(spark):
     assert len(got) == 401 and bad / sum(r.tokens * r.rate for r in got) == pytest.approx(0.1, abs=0.01)
 
 
+def test_mix_ignores_a_domain_that_the_documents_no_longer_hold(spark):
+    docs = spark.createDataFrame([(i, f"plain words here w{i % 37} tale") for i in range(200)], SCHEMA)
+    domains = spark.createDataFrame([(i, "good" if i < 200 else "bad") for i in range(300)],
+                                    "doc_id long, domain string")
+    got = mixing.mixed(docs, domains, {"good": 0.9, "bad": 0.1}).collect()
+    assert len(got) == 200 and all(r.kept and r.p[1] == 0 for r in got)
+
+
 def test_backoff_scores_handle_odd_rows(spark, docs):
     got = {r.doc_id: r for r in backoff.scored(docs).collect()}
     assert set(got) == {i for i, _ in TEXTS}
