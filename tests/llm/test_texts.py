@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 
 from partnerlens.llm import backoff, licences, mixing, perplexity, pieces, quality_rules, simhash, token_counts
@@ -88,6 +89,21 @@ def test_piece_search_and_round_trip(docs):
     assert sorted(solver.decode(r.pieces) for r in got) == sorted(t or "" for _, t in TEXTS)
 
 
+def test_piece_ids_equal_the_library(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    solver, library = pieces.lattice(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    odd = ["the fox jumps over the lazy dog", "  two  spaces \n\n and\ttabs ", "a" * 3000, "ababab " * 50,
+           "Ünïcode 漢字 🦊 \x00 end", "▁ marks▁inside ▁", "x == y != z; 12345.67"]
+    for text in odd:
+        ids, score, margin, _ = solver.encode(text)
+        assert np.frombuffer(ids, dtype=np.int32).tolist() == library.encode(text)
+    # the sum of merge ranks prefers two pieces here, so the best other one scores higher
+    ids, score, margin, _ = solver.encode("the")
+    assert margin == score - solver.nbest("▁the", 1)[0][0] < 0
+    got = pieces.encoded(docs, path).collect()
+    assert sorted(r.pieces for r in got) == sorted(library.encode(t or "") for _, t in TEXTS)
+
+
 def test_spliced_token_counts(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER)
     loaded = token_counts.tokenizer(path)
