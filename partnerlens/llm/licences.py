@@ -1,41 +1,135 @@
 """Finding the licence of every file of a tree.
 
-Lines that could state a licence are compared with licence templates by the cosine
-of their TF-IDF vectors, whose document frequencies are counted over all such lines.
-A file that is mostly licence text speaks for its directory, and a file that states
-no licence itself takes that of the nearest directory above it that has one.
+Lines that could state a licence are compared with short statements by the cosine of
+their TF-IDF vectors, whose document frequencies are counted over all such lines.
+Whole files, the comment blocks that open them and their paragraphs are compared in
+the same way with full licence texts and notices, whose own terms set the weights.
+A whole licence text, or a file named like one, speaks for its directory, and a file
+that states no licence itself takes that of the nearest directory above it that has
+one.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from math import log, sqrt
+from pathlib import Path
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens.llm.common import read_table, saved
 
 MIN_COSINE = 0.6
-# Share of a file's words in licence lines that makes it a licence file.
-LICENCE_FILE = 0.5
-
-# How licences are stated in headers and licence files, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "SPDX-License-Identifier: Apache-2.0"),
+# The same for whole files, comment blocks and paragraphs, which hold many common words.
+MIN_TEXT_COSINE = 0.8
+# Names of files that speak for their directory even with a short statement.
+LICENCE_NAMES = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-._][^/]*)?$"
+
+# How licences are stated in single lines, by SPDX identifier.
+STATEMENTS = {
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.",
-            "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "SPDX-License-Identifier: GPL-3.0"),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
+    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1.",),
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
-                     "SPDX-License-Identifier: BSD-3-Clause"),
+                     "Licensed under the BSD 3-Clause License."),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    "ISC": ("Licensed under the ISC License.",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-                "SPDX-License-Identifier: MPL-2.0"),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                  "SPDX-License-Identifier: CC-BY-4.0"),
+                "Licensed under the Mozilla Public License, version 2.0."),
+    "CC0-1.0": ("Released under CC0 1.0 into the public domain.",
+                "Licensed under the Creative Commons CC0 1.0 Universal Public Domain Dedication."),
     "proprietary": ("All rights reserved.",),
 }
+for _code, _name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    STATEMENTS[f"CC-{_code}-4.0"] = (
+        f"Licensed under CC {_code} 4.0.",
+        f"This work is licensed under a Creative Commons {_name} 4.0 International License.")
+TEMPLATES = {name: said if name == "proprietary" else (*said, f"SPDX-License-Identifier: {name}")
+             for name, said in STATEMENTS.items()}
+
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+        "as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+        "any later version.")
+# Paragraphs that put a file under a licence whose text lies elsewhere, or begin its text.
+NOTICES = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
+                  "in compliance with the License. You may obtain a copy of the License at",
+    "GPL-2.0": _GNU.format("General Public License", "2"),
+    "GPL-3.0": _GNU.format("General Public License", "3"),
+    "LGPL-2.1": _GNU.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _GNU.format("Lesser General Public License", "3"),
+    "AGPL-3.0": _GNU.format("Affero General Public License", "3"),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+               "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+           "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+           "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+           "following conditions:",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+}
 # Every template has one of these, in lower case.
-CUES = ("licen", "permission", "redistribution", "rights reserved")
+CUES = ("licen", "permission", "redistribution", "rights reserved", "public domain")
+
+
+class LicenceTexts:
+    """Compares texts with full licence texts and notices."""
+
+    def __init__(self, texts: dict[str, str], notices: dict[str, str]):
+        self.names, self.full = [*texts, *notices], len(texts)
+        counts = [Counter(self.terms(t)) for t in (*texts.values(), *notices.values())]
+        seen = Counter(term for c in counts for term in c)
+        self.idf = {term: log((len(counts) + 1) / n) + 1 for term, n in seen.items()}
+        self.new = log(len(counts) + 1) + 1  # weight of a term that no licence has
+        self.shares: dict[str, list[tuple[int, float]]] = {}
+        for i, c in enumerate(counts):
+            norm = sqrt(sum((n * self.idf[term]) ** 2 for term, n in c.items()))
+            for term, n in c.items():
+                self.shares.setdefault(term, []).append((i, n * self.idf[term] / norm))
+
+    @staticmethod
+    def terms(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def nearest(self, text: str) -> tuple[float, str, bool]:
+        """Cosine and name of the template most like a text, and whether it is a full one."""
+        dots, square = [0.0] * len(self.names), 0.0
+        for term, n in Counter(self.terms(text)).items():
+            weight = n * self.idf.get(term, self.new)
+            square += weight * weight
+            for i, share in self.shares.get(term, ()):
+                dots[i] += weight * share
+        best = max(range(len(dots)), key=dots.__getitem__)
+        return dots[best] / sqrt(square or 1.0), self.names[best], best < self.full
+
+    def find(self, text: str, min_cosine: float = MIN_TEXT_COSINE) -> tuple[str | None, float | None, bool]:
+        """Licence and cosine of a file, and whether the file is a licence text as a whole."""
+        cosine, name, full = self.nearest(text)
+        if full and cosine >= min_cosine:
+            return name, cosine, True
+        opening = re.match(r"(\s*(#|//|/?\*|--|;|%|<!--)[^\n]*(\n|$))+", text)
+        parts = [opening[0]] if opening else []
+        # a line without letters or digits, such as a bare comment mark, ends a paragraph
+        parts += [p for p in re.split(r"\n[\W_]*\n", text) if any(cue in p.lower() for cue in CUES)]
+        cosine, name, _ = max(map(self.nearest, parts), default=(0.0, None, False))
+        return (name, cosine, False) if cosine >= min_cosine else (None, None, False)
+
+
+def licence_texts() -> LicenceTexts:
+    """The full texts that lie beside this module, with the notices."""
+    files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
+    return LicenceTexts({f.stem: f.read_text("utf-8") for f in files}, NOTICES)
 
 
 def _terms(text: Column) -> Column:
@@ -50,16 +144,19 @@ def _has_cue(text: Column) -> Column:
 
 
 def stated_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(path, licence, cosine, share) for each file with a line like a template.
+    """(path, licence, cosine, whole) for each file that is or has something like a template.
 
-    The best match counts, and of equal ones the first by name.  ``share`` is the
-    share of the file's words in lines that match.
+    A file that is a licence text as a whole has that licence.  In others the best
+    match counts, and of equal ones the first by name.
     """
     spark = files.sparkSession
-    lines = saved(files.where(F.col("path").isNotNull() & _has_cue(F.col("text")))
-                  .select("path", F.size(_terms(F.col("text"))).alias("words"),
-                          F.posexplode(F.split("text", "\n")).alias("line", "said"))
-                  .where(_has_cue(F.col("said"))).select("path", "words", "line", _terms(F.col("said")).alias("terms")))
+    told = files.where(F.col("path").isNotNull() & _has_cue(F.col("text")))
+    known = licence_texts()
+    find = F.pandas_udf(lambda texts: pd.DataFrame(map(known.find, texts), columns=["licence", "cosine", "whole"]),
+                        "licence string, cosine double, whole boolean")
+    texts = told.select("path", find("text").alias("found")).select("path", "found.*").where("licence is not null")
+    lines = saved(told.select("path", F.posexplode(F.split("text", "\n")).alias("line", "said"))
+                  .where(_has_cue(F.col("said"))).select("path", "line", _terms(F.col("said")).alias("terms")))
     models = spark.createDataFrame([(n, i, t) for n, ts in TEMPLATES.items() for i, t in enumerate(ts)],
                                    "licence string, variant int, said string") \
         .select("licence", "variant", _terms(F.col("said")).alias("terms"))
@@ -79,13 +176,11 @@ def stated_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
         "licence", "variant", "term", (F.col("weight") / F.col("norm")).alias("share"))
     dot = line.join(F.broadcast(model), "term").groupBy("path", "line", "licence", "variant") \
         .agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-    best = (dot.join(line_norm, ["path", "line"]).withColumn("cosine", F.col("dot") / F.col("norm"))
-            .where(F.col("cosine") >= min_cosine).groupBy("path", "line")
-            .agg(F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("best")))
-    sizes = lines.select("path", "line", "words", F.size("terms").alias("size"))
-    return (best.join(sizes, ["path", "line"]).groupBy("path")
-            .agg(F.min("best").alias("best"), (F.sum("size") / F.max("words")).alias("share"))
-            .select("path", "best.licence", (-F.col("best.far")).alias("cosine"), "share"))
+    said = (dot.join(line_norm, ["path", "line"]).withColumn("cosine", F.col("dot") / F.col("norm"))
+            .where(F.col("cosine") >= min_cosine).select("path", "licence", "cosine", F.lit(False).alias("whole")))
+    return (texts.unionByName(said).groupBy("path")
+            .agg(F.min(F.struct((~F.col("whole")).alias("part"), (-F.col("cosine")).alias("far"), "licence")).alias("best"))
+            .select("path", "best.licence", (-F.col("best.far")).alias("cosine"), (~F.col("best.part")).alias("whole")))
 
 
 def licensed(files: DataFrame) -> DataFrame:
@@ -96,7 +191,7 @@ def licensed(files: DataFrame) -> DataFrame:
     """
     stated = saved(stated_licences(files))
     parent = lambda c: F.regexp_replace(c, "/?[^/]*$", "")
-    speaks = stated.where(F.col("share") >= LICENCE_FILE).groupBy(parent(F.col("path")).alias("above")) \
+    speaks = stated.where(F.col("whole") | F.rlike("path", F.lit(LICENCE_NAMES))).groupBy(parent(F.col("path")).alias("above")) \
         .agg(F.min("licence").alias("of_directory"))
     folders = files.select(parent(F.col("path")).alias("folder")).where("folder is not null").distinct()
     steps = F.split("folder", "/")

@@ -2,6 +2,8 @@
 
 import os
 import re
+import textwrap
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -160,3 +162,15 @@ def test_licences_come_from_the_nearest_directory(spark):
     got = {r.path: (r.licence, r.found_in) for r in licences.licensed(files).collect()}
     assert got == {"a/LICENSE": ("MIT", "file"), "a/b/x.py": ("MIT", "directory"), "c/y.py": (None, None),
                    "a/b/z.py": ("Apache-2.0", "file"), "d": (None, None)}
+
+
+def test_full_licence_texts_and_notices_are_found(spark):
+    texts = Path(licences.__file__).parent / "licence_texts"
+    whole = {f.stem: f"Copyright (c) 2020 Some One\n\n{f.read_text()}" for f in texts.glob("*.txt")}
+    notice = "\n".join(f" * {x}" for x in textwrap.wrap(licences.NOTICES["LGPL-3.0"], 70))
+    rows = [(f"{name}/LICENSE", text) for name, text in whole.items()] + [(f"{name}/x.py", "code") for name in whole]
+    rows += [("src/a.c", f"/*\n{notice}\n */\n" + "code " * 500), ("src/b.c", "code " * 50 + "\nLicensed under CC BY-NC 4.0."),
+             ("src/c.c", "".join(f"# {x}\n" for x in whole["BSD-2-Clause"].split("\n")) + "code " * 500)]
+    got = {r.path: r.licence for r in licences.licensed(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {f"{name}/{file}": name for name in whole for file in ("LICENSE", "x.py")} | {
+        "src/a.c": "LGPL-3.0", "src/b.c": "CC-BY-NC-4.0", "src/c.c": "BSD-2-Clause"}
