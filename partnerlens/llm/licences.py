@@ -184,25 +184,29 @@ def stated_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
 
 
 def licensed(files: DataFrame) -> DataFrame:
-    """(path, licence, found_in, cosine) for every row of (path, text).
+    """(path, licence, found_in, cosine, conflict) for every row of (path, text).
 
-    ``found_in`` is "file", "directory" or NULL, where no licence is known.  NULL
-    texts and paths state nothing; a path without a slash lies in the root.
+    ``found_in`` is "file", "directory", "conflict" or NULL, where no licence is known.
+    A conflict is a nearest directory whose licence texts disagree; the file then has
+    no licence, and ``conflict`` lists theirs.  A short text that only states a licence
+    speaks for itself alone, unless it is named like a licence file.  NULL texts and
+    paths state nothing; a path without a slash lies in the root.
     """
     stated = saved(stated_licences(files))
     parent = lambda c: F.regexp_replace(c, "/?[^/]*$", "")
     speaks = stated.where(F.col("whole") | F.rlike("path", F.lit(LICENCE_NAMES))).groupBy(parent(F.col("path")).alias("above")) \
-        .agg(F.min("licence").alias("of_directory"))
+        .agg(F.sort_array(F.collect_set("licence")).alias("of_directory"))
     folders = files.select(parent(F.col("path")).alias("folder")).where("folder is not null").distinct()
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.array_join(F.slice(steps, F.lit(1), i), "/"))
     nearest = folders.select("folder", F.posexplode(above).alias("depth", "above")).join(speaks, "above") \
         .groupBy("folder").agg(F.max_by("of_directory", "depth").alias("of_directory"))
+    own, agreed = F.col("licence").isNotNull(), F.size("of_directory") == 1
     return (files.select("path", parent(F.col("path")).alias("folder")).join(stated, "path", "left")
             .join(nearest, "folder", "left")
-            .select("path", F.coalesce("licence", "of_directory").alias("licence"),
-                    F.when(F.col("licence").isNotNull(), "file").when(F.col("of_directory").isNotNull(), "directory")
-                    .alias("found_in"), "cosine"))
+            .select("path", F.coalesce("licence", F.when(agreed, F.get("of_directory", F.lit(0)))).alias("licence"),
+                    F.when(own, "file").when(agreed, "directory").when(F.col("of_directory").isNotNull(), "conflict")
+                    .alias("found_in"), "cosine", F.when(~own & ~agreed, F.col("of_directory")).alias("conflict")))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,4 +215,5 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     path = F.concat(F.coalesce("source", F.lit("unknown")), F.lit("/"), F.coalesce("lang", F.lit("unknown")),
                     F.lit("/"), F.col("doc_id"))
     found = licensed(docs.select(path.alias("path"), "text"))
-    return found.select(F.substring_index("path", "/", -1).cast("long").alias("doc_id"), "path", "licence", "found_in", "cosine")
+    return found.select(F.substring_index("path", "/", -1).cast("long").alias("doc_id"), "path", "licence", "found_in", "cosine",
+                        "conflict")

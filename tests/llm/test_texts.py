@@ -174,3 +174,15 @@ def test_full_licence_texts_and_notices_are_found(spark):
     got = {r.path: r.licence for r in licences.licensed(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {f"{name}/{file}": name for name in whole for file in ("LICENSE", "x.py")} | {
         "src/a.c": "LGPL-3.0", "src/b.c": "CC-BY-NC-4.0", "src/c.c": "BSD-2-Clause"}
+
+
+def test_only_licence_texts_speak_for_a_directory(spark):
+    texts = Path(licences.__file__).parent / "licence_texts"
+    mit, isc = (texts / "MIT.txt").read_text(), (texts / "ISC.txt").read_text()
+    files = spark.createDataFrame([
+        ("a/1", "Short.\nAll rights reserved."), ("a/2", "a tale"), ("b/1", mit), ("b/2", isc), ("b/3", "a tale"),
+        ("b/c/1", isc), ("b/c/2", "a tale")], "path string, text string")
+    got = {r.path: (r.licence, r.found_in, r.conflict) for r in licences.licensed(files).collect()}
+    assert got == {"a/1": ("proprietary", "file", None), "a/2": (None, None, None), "b/1": ("MIT", "file", None),
+                   "b/2": ("ISC", "file", None), "b/3": (None, "conflict", ["ISC", "MIT"]),
+                   "b/c/1": ("ISC", "file", None), "b/c/2": ("ISC", "directory", None)}
