@@ -51,7 +51,8 @@ def line_fails(line: Column) -> Column:
         ~F.contains(F.lit(SENTENCE_END), F.right(line, F.lit(1)))
         | (_holds_any(line, BARS) & (_count(line, BARS) >= MIN_BARS))
         | (_holds_any(line, MARK_RUNS) & (3 * _count(line, MARK_RUNS) > n_words))
-        | ((line == F.upper(line)) & (n_words >= 4))
+        # scripts without capitals equal their upper case, and their lower case too
+        | ((line == F.upper(line)) & (line != F.lower(line)) & (n_words >= 4))
         | _holds_any(F.lower(line), BOILERPLATE))
 
 

@@ -45,6 +45,17 @@ def test_quality_measures(docs):
         assert kept == (text is not None and text.startswith(CLEAN))
 
 
+def test_scripts_without_capitals_are_kept(spark):
+    # plain sentences made up for the test, in Hindi and Arabic; the last is all capitals
+    hindi = "\n".join(f"यह बगीचे के पेड़ {i} की एक छोटी कहानी है।" for i in range(10))
+    arabic = "\n".join(f"هل قرأت القصة رقم {i} عن الحديقة القديمة؟" for i in range(10))
+    loud = "\n".join(f"THIS IS A SHORT TALE OF TREE {i}." for i in range(10))
+    rows = spark.createDataFrame([(1, hindi), (2, arabic), (3, loud)], SCHEMA)
+    got = {r.doc_id: (r.clean_text, r.kept) for r in quality_rules.judged(rows, max_repeated=100).select(
+        "row.doc_id", "clean_text", "kept").collect()}
+    assert got == {1: (hindi, True), 2: (arabic, True), 3: ("", False)}
+
+
 def test_fingerprints_and_groups(spark, docs):
     def slow(text):
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
