@@ -141,6 +141,14 @@ def test_perplexity_tells_noise_from_trusted_text(spark):
     assert all(got[i] for i in range(60)) and not any(got[100 + i] for i in range(5))
 
 
+def test_limit_lies_within_trusted_text(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join(f"w{j}" for j in rng.integers(0, 60, 80)), "en") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = perplexity.judged(docs, docs.selectExpr("doc_id", "1 AS quality")).collect()
+    assert all(r.kept for r in got) and got[0].limit <= max(r.perplexity for r in got)
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, f"plain words here {'bad' if i % 4 == 0 else 'good'} tale") for i in range(400)] + [(None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
