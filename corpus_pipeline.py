@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens.llm import mixing, perplexity, pieces, quality_rules, simhash
-from partnerlens.llm.common import read_table
+from partnerlens.llm.common import read_table, saved
 from partnerlens.session import fresh_checkpoint_path
 
 
@@ -40,9 +40,18 @@ def cleaned(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Rows are told apart by a key of their own, as ids can repeat or be NULL.  The keys
+    are saved with the rows, so that reading them again cannot deal them out anew.
+    """
+    rows = saved(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+                             F.monotonically_increasing_id().alias("place")))
+    # rows without an id come last, and the place decides between equal ids
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), "place")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), F.col("row.text").alias("text")), "key")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.place")
+    return rows.join(first, "place", "left_semi").select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
