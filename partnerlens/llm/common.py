@@ -49,3 +49,15 @@ def split_large_groups(rows: DataFrame, keys: list[str], id_column: str,
             .withColumn("part_a", F.least("part", "other"))
             .withColumn("part_b", F.greatest("part", "other"))
             .drop("parts", "other"))
+
+
+def with_lookup(rows: DataFrame, table: DataFrame, key: str, largest: int = 200_000) -> DataFrame:
+    """``rows`` with the columns of a saved ``table`` that has one row per ``key``.
+
+    NULL keys match each other.  The table goes to every task if it has up to
+    ``largest`` rows; a larger one is joined by a shuffle, which Spark splits where many
+    rows share a key.
+    """
+    named = table.withColumnRenamed(key, "_key")
+    named = F.broadcast(named) if table.count() <= largest else named
+    return rows.join(named, rows[key].eqNullSafe(named["_key"]), "left").drop("_key")
