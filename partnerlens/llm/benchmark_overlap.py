@@ -6,8 +6,8 @@ by, and how rare each is gets counted over all documents first.  A shingle found
 document says where the window would have to start; places that would reach over the
 ends of the text are dropped, and the rest is compared word by word.
 
-Windows are handled in blocks of a bounded number, which the tasks hold in memory; a
-document passes through all blocks in one task, so no text is shuffled.
+Windows are handled in blocks of a bounded number, which the tasks hold in memory.  The
+documents pass through one block after the other, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -191,66 +191,98 @@ def windows_of(items: DataFrame, size: int = WINDOW) -> DataFrame:
             .groupBy("window").agg(F.collect_set("item").alias("items")))
 
 
-def _blocks(docs: DataFrame, items: DataFrame, text: str, size: int) -> Iterator[Block]:
-    windows = saved(windows_of(items, size))
-    blocks = windows.count() // BLOCK + 1
-    for i in range(blocks):
-        rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == i).collect()
-        if not rows:
-            continue
-        block = Block([r["window"] for r in rows], [r["items"] for r in rows])
-
-        def counted(batches: Iterator[pa.RecordBatch], block: Block = block) -> Iterator[pa.RecordBatch]:
-            total = {n: np.zeros(len(s[0]), np.int64) for n, s in block.shingles.items()}
-            for batch in batches:
-                for texts in _texts(batch.column(0)):
-                    for n, more in block.counted(Words(texts)):
-                        total[n] += more
-            for n, counts in total.items():
-                at = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), n)), pa.array(at), pa.array(counts[at])],
-                                                 names=["n", "at", "count"])
-
-        counts = {n: np.zeros(len(s[0]), np.int64) for n, s in block.shingles.items()}
-        for n, at, count in (docs.select(text).mapInArrow(counted, "n long, at long, count long")
-                             .groupBy("n", "at").agg(F.sum("count")).collect()):
-            counts[n][at] = count
-        block.choose(counts)
-        yield block
-
-
-def overlaps(docs: DataFrame, items: DataFrame, size: int = WINDOW, id_column: str = "doc_id",
-             text: str = "text") -> DataFrame:
-    """(doc_id, n_words, n_hit, items) for every row of ``docs``.
+def _block(docs: DataFrame, windows: DataFrame, text: str) -> Block | None:
+    """A block of the given windows, their shingles' counts taken over all documents."""
+    rows = windows.collect()
+    if not rows:
+        return None
+    block = Block([r["window"] for r in rows], [r["items"] for r in rows])
 
-    ``n_hit`` counts the words that lie in a window of an item (``item_id``, ``text``),
-    and ``items`` lists the items with such windows.  NULL and blank texts have no words.
-    Repeated rows are treated alike, and items that share an id as one.
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {n: np.zeros(len(s[0]), np.int64) for n, s in block.shingles.items()}
+        for batch in batches:
+            for texts in _texts(batch.column(0)):
+                for n, more in block.counted(Words(texts)):
+                    total[n] += more
+        for n, counts in total.items():
+            at = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), n)), pa.array(at), pa.array(counts[at])],
+                                             names=["n", "at", "count"])
+
+    counts = {n: np.zeros(len(s[0]), np.int64) for n, s in block.shingles.items()}
+    for n, at, count in (docs.select(text).mapInArrow(counted, "n long, at long, count long")
+                         .groupBy("n", "at").agg(F.sum("count")).collect()):
+        counts[n][at] = count
+    block.choose(counts)
+    return block
+
+
+def _searched(rows: DataFrame, block: Block | None, last: bool) -> DataFrame:
+    """``rows`` with the block's finds added to those of the blocks before it.
+
+    ``spans`` holds the first and last word of each stretch that was hit.  It and the
+    text are only handed on if another block follows.
     """
-    blocks = list(_blocks(docs, items, text, size))
-
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in _texts(batch.column(1)):
+                part = batch.slice(at, len(texts))
+                at += len(texts)
                 words = Words(texts)
                 change = np.zeros(len(words.start) + 1, np.int64)
-                found: list[set[str]] = [set() for _ in range(len(texts))]
-                for block in blocks:
-                    for start, window in block.places(words):
-                        np.add.at(change, start, 1)
-                        np.add.at(change, start + block.size[window], -1)
-                        for doc, w in set(zip(words.text[start].tolist(), window.tolist())):
-                            found[doc].update(block.items[w])
-                hit = np.append(0, np.cumsum(np.cumsum(change[:-1]) > 0))
+                earlier = part.column(3)
+                spans = earlier.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2) + np.repeat(
+                    words.first[:-1], earlier.value_lengths().to_numpy(zero_copy_only=False) // 2)[:, None]
+                np.add.at(change, spans[:, 0], 1)
+                np.add.at(change, spans[:, 1] + 1, -1)
+                found = [set(i) for i in part.column(2).to_pylist()]
+                for start, window in block.places(words) if block else ():
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + block.size[window], -1)
+                    for doc, w in set(zip(words.text[start].tolist(), window.tolist())):
+                        found[doc].update(block.items[w])
+                hit = np.cumsum(change[:-1]) > 0
+                total = np.append(0, np.cumsum(hit))
+                spans = [[] if last or not found[i] else _stretches(hit[a:b])
+                         for i, (a, b) in enumerate(zip(words.first, words.first[1:]))]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, len(texts)), pa.array(np.diff(words.first)),
-                    pa.array(np.diff(hit[words.first])), pa.array(map(sorted, found), pa.list_(pa.string()))],
-                    names=["doc_id", "n_words", "n_hit", "items"])
-                at += len(texts)
+                    part.column(0), pa.nulls(len(part), pa.string()) if last else part.column(1),
+                    pa.array(map(sorted, found), pa.list_(pa.string())), pa.array(spans, pa.list_(pa.int64())),
+                    pa.array(np.diff(words.first)), pa.array(np.diff(total[words.first]))],
+                    names=["doc_id", "text", "items", "spans", "n_words", "n_hit"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text).mapInArrow(each, f"doc_id {kind}, n_words long, n_hit long, items array<string>")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("doc_id", "text", "items", "spans").mapInArrow(
+        each, f"doc_id {kind}, text string, items array<string>, spans array<long>, n_words long, n_hit long")
+
+
+def _stretches(hit: np.ndarray) -> list[int]:
+    turns = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0]))))
+    turns[1::2] -= 1
+    return turns.tolist()
+
+
+def overlaps(docs: DataFrame, items: DataFrame, size: int = WINDOW, id_column: str = "doc_id",
+             text: str = "text") -> DataFrame:
+    """(doc_id, n_words, n_hit, items) for every row of ``docs``.
+
+    ``n_hit`` counts the words that lie in a window of an item (``item_id``, ``text``),
+    and ``items`` lists the items with such windows.  NULL and blank texts have no words.
+    Repeated rows are treated alike, and items that share an id as one.  Without
+    documents there are no rows, without items no hits.
+    """
+    windows = saved(windows_of(items, size))
+    blocks = windows.count() // BLOCK + 1
+    rows = docs.select(docs[id_column].alias("doc_id"), docs[text].alias("text"),
+                       F.expr("CAST(array() AS array<string>)").alias("items"),
+                       F.expr("CAST(array() AS array<long>)").alias("spans"))
+    for i in range(blocks):
+        block = _block(docs, windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == i), text)
+        last = i == blocks - 1
+        # each block gets a stage of its own, so that a task holds one at a time
+        rows = _searched(rows, block, last) if last else saved(_searched(rows, block, last))
+    return rows.select("doc_id", "n_words", "n_hit", "items")
 
 
 def document_overlaps(spark: SparkSession, folder: str) -> DataFrame:
