@@ -93,3 +93,31 @@ def explode_range(df: DataFrame, lo: str | Column, hi: str | Column, out: str =
     stop = F.least(F.col("_start") + F.lit(chunk - 1), F.col("_hi"))
     return (starts.withColumn(out, F.explode(F.sequence(F.col("_start"), stop)))
             .drop("_lo", "_hi", "_start"))
+
+
+def binom_at_least(n: str | Column, k: str | Column, p: str | Column | float) -> Column:
+    """P(X >= k) for X ~ Binomial(n, p), as a double column.
+
+    The smaller tail is added up from its largest term on, each term from the one
+    before.  Ten standard deviations and a hundred terms on, what is left is beyond
+    double precision, so the number of terms grows with the root of n only.
+    """
+    n_c, k_c, p_c = _col(n).cast("long"), _col(k).cast("long"), _col(p).cast("double")
+    q_c = F.lit(1.0) - p_c
+    below = k_c <= n_c * p_c  # then 1 - P(n - X >= n - k + 1) is the precise way
+    first = F.when(below, n_c - k_c + 1).otherwise(k_c)
+    chance = F.when(below, q_c).otherwise(p_c)
+    odds = chance / (F.lit(1.0) - chance)
+    terms = F.least(n_c - first, F.ceil(10 * F.sqrt(n_c * p_c * q_c)) + 100)
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
+
+    def add(state: Column, i: Column) -> Column:
+        term = state["term"] * odds * (n_c - first - i + 1) / (first + i)
+        return F.struct(term.alias("term"), (state["sum"] + term).alias("sum"))
+
+    total = binom_pmf(n_c, first, chance) * F.aggregate(
+        F.sequence(F.lit(1).cast("long"), F.greatest(terms, F.lit(1))), start, add, lambda s: s["sum"])
+    return (F.when(k_c <= 0, F.lit(1.0))
+            .when((k_c > n_c) | (p_c <= 0), F.lit(0.0))
+            .when(p_c >= 1, F.lit(1.0))
+            .otherwise(F.least(F.when(below, F.lit(1.0) - total).otherwise(total), F.lit(1.0))))

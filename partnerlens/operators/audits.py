@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.ledger import (
@@ -202,3 +202,35 @@ def monthly_revenue_variation(actions: DataFrame, since: str | dt.date = DEFAULT
                .agg(F.sum(usd("action_profit")).alias("revenue")))
     stats = describe_with_variation(monthly, "marker", "revenue", threshold)
     return stats.select("marker", F.col("n").alias("n_months"), "mu", "sd", "cv_pct", "is_noisy")
+
+
+def affiliate_statements(actions: DataFrame, affiliates: DataFrame) -> DataFrame:
+    """Monthly statement of every external affiliate: its own commission, its commission
+    on referrals, and the balance to date.
+
+    Each ledger unit pays once, however often it was replayed.  Units are reduced to one
+    row per affiliate and month before they meet the registry; the balance runs over an
+    affiliate's months.
+    """
+    own = F.col("type") == "action"
+    units = (actions.where(F.col("type").isin("action", "referral") & (F.col("action_type") == "booking")
+                           & (F.col("action_state") == "paid"))
+             .select("internal_id", "marker", "type", month_start("booked_at").alias("statement_month"),
+                     usd("affiliate_commission").alias("commission"))
+             .dropDuplicates(["internal_id"]))
+
+    def paid(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("commission"))), F.lit(0)).cast(USD_TYPE)
+
+    monthly = (units.groupBy("marker", "statement_month")
+               .agg(F.count(F.when(own, 1)).alias("own_units"), F.count(F.when(~own, 1)).alias("referral_units"),
+                    F.count(F.when(F.col("commission").isNull(), 1)).alias("unpriced_units"),
+                    paid(own).alias("own_commission"), paid(~own).alias("referral_commission"))
+               .join(affiliates.where(F.col("internal") == 0).select("marker"), "marker", "left_semi"))
+    to_date = (Window.partitionBy("marker").orderBy("statement_month")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.col("own_commission").cast("decimal(37,10)") + F.col("referral_commission").cast("decimal(37,10)")
+    return (monthly.withColumn("total", total.cast(USD_TYPE))
+            .withColumn("balance", F.sum("total").over(to_date).cast(USD_TYPE))
+            .select("marker", "statement_month", "own_units", "referral_units", "unpriced_units",
+                    "own_commission", "referral_commission", "total", "balance"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partnerlens.functions.ledger import booked_from, is_booking
+from partnerlens.functions.ledger import USD_TYPE, booked_from, is_booking, usd
 
 # Parameters of the fraud review as it is usually run.
 REVIEW_SINCE = "2020-01-01"
@@ -141,26 +141,46 @@ def order_current_state(action_log: DataFrame) -> DataFrame:
     return _snapshot_columns(order_state_partials(action_log))
 
 
-def merge_order_snapshot(snapshot: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Fold new log rows into a stored snapshot of ``order_current_state``.
+def combine_order_states(partials: DataFrame) -> DataFrame:
+    """Partial states of the same orders, from any number of batches, as one per order.
 
-    Orders without new rows pass through untouched; an order with new rows
-    keeps whichever version is later, adds its version counts and keeps the
-    earlier first update.  A version older than the stored one never wins.
+    The later version wins, version counts add up, and the earliest first update stays,
+    so a version that arrives late never replaces a newer one.
     """
-    stored = snapshot.select(
-        "id",
-        F.struct(F.col("updated_at").alias("updated_at"), _state_rank().alias("rank"),
-                 F.col("booked_at").alias("booked_at"), F.col("marker").alias("marker"),
-                 F.col("campaign_id").alias("campaign_id"),
-                 F.col("action_state").alias("action_state")).alias("current"),
-        "versions", "first_updated_at")
-    merged = (stored.unionByName(order_state_partials(new_rows))
-              .groupBy("id")
-              .agg(F.max("current").alias("current"),
-                   F.sum("versions").cast("bigint").alias("versions"),
-                   F.min("first_updated_at").alias("first_updated_at")))
-    return _snapshot_columns(merged)
+    return (partials.groupBy("id")
+            .agg(F.max("current").alias("current"),
+                 F.sum("versions").cast("bigint").alias("versions"),
+                 F.min("first_updated_at").alias("first_updated_at")))
+
+
+def order_snapshot(partials: DataFrame) -> DataFrame:
+    """The current state of every order from partial states."""
+    return _snapshot_columns(combine_order_states(partials))
+
+
+def order_state_conflicts(actions: DataFrame, action_log: DataFrame) -> DataFrame:
+    """Orders whose latest logged state the money ledger doesn't show.
+
+    The latest log row decides, at equal times 'cancelled' before 'paid' before
+    'processing' before any other state.  Orders that only the ledger has are no conflict,
+    because the log is partial.  ``paid_usd`` is the commission paid on the order.
+    """
+    latest = (action_log.groupBy("id", "updated_at", _state_rank().alias("rank"))
+              .agg(F.min("action_state").alias("state"))
+              .groupBy("id").agg(F.max(F.struct("updated_at", "rank", "state")).alias("last"))
+              .select("id", F.col("last.state").alias("log_state"),
+                      F.col("last.updated_at").alias("log_updated_at")))
+    units = (actions.where(F.col("type").isin("action", "referral") & (F.col("action_type") == "booking"))
+             .select("id", "internal_id", "type", "action_state", usd("affiliate_commission").alias("commission"))
+             .dropDuplicates(["id", "internal_id"]))
+    ledger = units.groupBy("id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("type") == "action", F.col("action_state")))).alias("ledger_states"),
+        F.sum(F.when(F.col("action_state") == "paid", F.col("commission"))).alias("paid_usd"))
+    shown = F.coalesce("ledger_states", F.expr("CAST(array() AS array<string>)"))
+    return (latest.join(ledger, "id", "left")
+            .where(~F.array_contains(shown, F.col("log_state")))
+            .select("id", "log_state", "log_updated_at", shown.alias("ledger_states"),
+                    F.coalesce("paid_usd", F.lit(0)).cast(USD_TYPE).alias("paid_usd")))
 
 
 # ---------------------------------------------------------------------------

@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from partnerlens.functions.ledger import DEFAULT_END, DEFAULT_SINCE, month_start
 from partnerlens.operators import audits
-from partnerlens.operators.lifecycle import merge_order_snapshot, order_current_state
+from partnerlens.operators.lifecycle import combine_order_states, order_snapshot, order_state_partials
 from partnerlens.operators.referrals import affiliate_dimension
 from partnerlens.plans import reports
 from partnerlens.plans.refresh import load_and_refresh
-from partnerlens.plans.sinks import (
-    current_table, key_bucket, overwrite_partitions, replace_table)
+from partnerlens.plans.sinks import append_partials, current_partials, merge_partials, replace_table
 from partnerlens.session import build_session, checkpoint_root
 from partnerlens.sources import SCHEMAS, Tables
 
@@ -46,11 +45,16 @@ def run_report(spark: SparkSession, report: str, tables_dir: str, table: str,
     replace_table(df, table, PARTITIONING.get(report))
 
 
-def write_clean_ledger(spark: SparkSession, tables_dir: str, table: str) -> None:
-    """The ledger without replayed rows, partitioned by booking month."""
+def write_clean_ledger(spark: SparkSession, tables_dir: str, table: str,
+                       files_per_month: int = 4) -> None:
+    """The ledger without replayed rows, partitioned by booking month.
+
+    Rows of a month are brought together in a few tasks, so that a month gets few files.
+    """
     clean = audits.ledger_replay_dedup(Tables(spark, tables_dir).actions)
-    replace_table(clean.withColumn("booking_month", month_start("booked_at")), table,
-                  ["booking_month"])
+    share = F.pmod(F.xxhash64("internal_id"), F.lit(files_per_month))
+    replace_table(clean.withColumn("booking_month", month_start("booked_at"))
+                  .repartition("booking_month", share), table, ["booking_month"])
 
 
 def write_registry(spark: SparkSession, tables_dir: str, quarantine_table: str,
@@ -66,31 +70,21 @@ def write_registry(spark: SparkSession, tables_dir: str, quarantine_table: str,
 
 
 def merge_order_snapshot_table(spark: SparkSession, snapshot_table: str, new_rows: DataFrame,
-                               batch_id: int, buckets: int = 256) -> None:
-    """Fold a batch of new change-log rows into the stored order snapshot.
+                               batch_id: int, merge_every: int = 50) -> None:
+    """Fold a batch of new change-log rows into the stored order states.
 
-    The snapshot is partitioned by a hash bucket of the order id and each
-    bucket remembers the last batch merged into it, so only touched buckets
-    are rewritten and re-running a batch, the last or an older one, changes
-    nothing.  Batch ids rise from one batch to the next.
+    The batch adds one small partition with the states it saw; ``order_snapshot_table``
+    combines them.  Batch ids rise from one batch to the next, and running a batch again,
+    the last or an older one, changes nothing.
     """
-    checkpoint_root(spark)
-    incoming = new_rows.withColumn("bucket", key_bucket(["id"], buckets)).checkpoint()
-    stamp = F.lit(int(batch_id)).cast("long").alias("last_batch")
-    if not spark.catalog.tableExists(snapshot_table):
-        first = (order_current_state(incoming).withColumn("bucket", key_bucket(["id"], buckets))
-                 .select("*", stamp))
-        overwrite_partitions(first, snapshot_table, ["bucket"])
-        return
-    touched = incoming.select("bucket").distinct()
-    stored = current_table(spark, snapshot_table).join(touched, "bucket", "left_semi")
-    done = stored.where(F.col("last_batch") >= int(batch_id)).select("bucket").distinct()
-    todo_stored = stored.join(done, "bucket", "left_anti")
-    todo_new = incoming.join(done, "bucket", "left_anti")
-    merged = (merge_order_snapshot(todo_stored, todo_new)
-              .withColumn("bucket", key_bucket(["id"], buckets))
-              .select("*", stamp).checkpoint())
-    overwrite_partitions(merged, snapshot_table, ["bucket"])
+    append_partials(order_state_partials(new_rows), snapshot_table, batch_id)
+    if batch_id % merge_every == merge_every - 1:
+        merge_partials(spark, snapshot_table, combine_order_states, batch_id)
+
+
+def order_snapshot_table(spark: SparkSession, snapshot_table: str) -> DataFrame:
+    """The current state of every order that the stored batches have seen."""
+    return order_snapshot(current_partials(spark, snapshot_table))
 
 
 def refresh_monthly_earnings_table(spark: SparkSession, tables_dir: str, new_rows: DataFrame,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from partnerlens.functions.ledger import (
     DEFAULT_SINCE, EXCLUDED_CAMPAIGNS, booked_from, is_paid_booking, month_start)
+from partnerlens.operators.history import earnings_after_loads
 from partnerlens.operators.referrals import monthly_earnings
 from partnerlens.plans.sinks import current_table, overwrite_partitions, table_location
 from partnerlens.session import checkpoint_root
@@ -39,6 +40,15 @@ def touched_months(new_rows: DataFrame, since: str | dt.date = DEFAULT_SINCE,
             .select(month_start("booked_at").alias("report_month")).distinct())
 
 
+def month_list(months: DataFrame) -> list[dt.date]:
+    """The months of a small table of report months, for use as literals.
+
+    Their number is bounded by the calendar.  A filter on literal months lets Spark skip
+    the other partitions of a table before it reads anything.
+    """
+    return sorted(r["report_month"] for r in months.select("report_month").distinct().collect())
+
+
 def refresh_monthly_earnings(stored: DataFrame, ledger: DataFrame, new_rows: DataFrame,
                              dim: DataFrame, since: str | dt.date = DEFAULT_SINCE,
                              excluded_campaigns: Sequence[int] = EXCLUDED_CAMPAIGNS
@@ -66,18 +76,23 @@ LANDED_COLUMNS = ("id", "internal_id", "marker", "campaign_id", "type", "action_
 def land_batch(new_rows: DataFrame, landed_table: str, batch_id: int,
                since: str | dt.date = DEFAULT_SINCE,
                excluded_campaigns: Sequence[int] = EXCLUDED_CAMPAIGNS,
-               location: str | None = None) -> None:
+               location: str | None = None, columns: Sequence[str] = LANDED_COLUMNS) -> None:
     """Store a batch's relevant rows under (report_month, batch_id).
 
     Partitions are keyed by the batch id, so landing the same batch again
     replaces its own rows instead of adding them twice.
     """
-    rows = (earnings_rows(new_rows, since, excluded_campaigns).select(*LANDED_COLUMNS)
+    rows = (earnings_rows(new_rows, since, excluded_campaigns).select(*columns)
             .withColumn("report_month", month_start("booked_at"))
             .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
     overwrite_partitions(rows, landed_table, ["report_month", "batch_id"], location)
 
 
+def landed_rows(spark: SparkSession, landed_table: str, months: Sequence[dt.date]) -> DataFrame:
+    """The landed ledger rows of some report months; no other partition is read."""
+    return current_table(spark, landed_table).where(F.col("report_month").isin(list(months)))
+
+
 def refresh_report_table(spark: SparkSession, report_table: str, landed_table: str,
                          months: DataFrame, dim: DataFrame,
                          since: str | dt.date = DEFAULT_SINCE,
@@ -88,9 +103,8 @@ def refresh_report_table(spark: SparkSession, report_table: str, landed_table: s
     The report table is partitioned by month; only the recomputed months'
     partitions are replaced, so a rerun leaves the table unchanged.
     """
+    landed = landed_rows(spark, landed_table, month_list(months))
     checkpoint_root(spark)
-    months = months.checkpoint()
-    landed = current_table(spark, landed_table).join(months, "report_month", "left_semi")
     report = monthly_earnings(landed.select(*LANDED_COLUMNS), dim, since, excluded_campaigns)
     overwrite_partitions(report.checkpoint(), report_table, ["report_month"], location)
 
@@ -109,3 +123,42 @@ def load_and_refresh(spark: SparkSession, new_rows: DataFrame, batch_id: int,
                          touched_months(batch, since, excluded_campaigns), dim, since,
                          excluded_campaigns, table_location(location_root, report_table))
 
+
+def merge_loads(spark: SparkSession, delivered: DataFrame, batch_id: int, history_table: str,
+                landed_table: str, dim: DataFrame, since: str | dt.date = DEFAULT_SINCE,
+                excluded_campaigns: Sequence[int] = EXCLUDED_CAMPAIGNS,
+                location_root: str | None = None) -> None:
+    """Merge one load, or several in a row, into the stored history of the report.
+
+    ``delivered`` are ledger rows with ``loaded_at``.  They are landed under ``batch_id``,
+    and the history of the months they touch is worked out again from all landed rows of
+    these months and swapped in; other months stay as they are.  Merging the same loads
+    again replaces what they landed and gives the same history.
+    """
+    checkpoint_root(spark)
+    batch = delivered.checkpoint()
+    land_batch(batch, landed_table, batch_id, since, excluded_campaigns,
+               table_location(location_root, landed_table), (*LANDED_COLUMNS, "loaded_at"))
+    months = month_list(touched_months(batch, since, excluded_campaigns))
+    if months:
+        history = earnings_after_loads(landed_rows(spark, landed_table, months), dim)
+        overwrite_partitions(history.checkpoint(), history_table, ["report_month"],
+                             table_location(location_root, history_table))
+
+
+def replay_loads(spark: SparkSession, delivered: DataFrame, history_table: str, landed_table: str,
+                 dim: DataFrame, loads_per_merge: int = 1, location_root: str | None = None) -> None:
+    """Merge all loads of ``delivered`` in order of arrival.
+
+    ``loads_per_merge`` takes several loads at a time, which gives the same history with
+    fewer passes over months that many loads touch.
+    """
+    checkpoint_root(spark)
+    delivered = delivered.checkpoint()
+    # one value per load, so bounded by the age of the programme
+    times = sorted(r[0] for r in delivered.select("loaded_at").distinct().collect())
+    for i in range(0, len(times), loads_per_merge):
+        chosen = times[i:i + loads_per_merge]
+        rows = delivered.where(F.col("loaded_at").between(
+            *[F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in (chosen[0], chosen[-1])]))
+        merge_loads(spark, rows, i, history_table, landed_table, dim, location_root=location_root)

@@ -9,6 +9,7 @@ campaigns, watchlist or thresholds.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from partnerlens.functions.dates import month_spine as _month_spine
 from partnerlens.functions.ledger import (
     CORE_CAMPAIGNS, DEFAULT_END, DEFAULT_SINCE, EXCLUDED_CAMPAIGNS)
-from partnerlens.operators import audits, cohorts, economics, graph, lifecycle, referrals, stats
+from partnerlens.operators import (
+    audits, cohorts, economics, forecast, graph, history, lifecycle, ranks, referrals, screens, stats)
 from partnerlens.operators.lifecycle import REVIEW_CAMPAIGN, REVIEW_SINCE, REVIEW_WATCHLIST
+from partnerlens.plans.refresh import earnings_rows, replay_loads
+from partnerlens.plans.sinks import current_table
+from partnerlens.session import fresh_checkpoint_path
 from partnerlens.sources import Tables
 
 Date = str | dt.date
@@ -57,6 +62,19 @@ def monthly_earnings(spark: SparkSession, tables_dir: str, since: Date = DEFAULT
     return referrals.monthly_earnings(t.actions, _dim(t), since, excluded_campaigns)
 
 
+def monthly_earnings_refresh_batches(spark: SparkSession, tables_dir: str,
+                                     loads_per_merge: int = 36) -> DataFrame:
+    """The monthly earnings report as it stood after every load that touched a row.
+
+    Replays the load journal through a new history table under the shared checkpoint folder.
+    """
+    t = _t(spark, tables_dir)
+    run, name = fresh_checkpoint_path(spark, "earnings-history"), f"earnings_history_{uuid.uuid4().hex[:12]}"
+    delivered = history.delivered_rows(earnings_rows(t.actions), t.action_loads)
+    replay_loads(spark, delivered, name, f"{name}_landed", _dim(t), loads_per_merge, run)
+    return current_table(spark, name).select("loaded_at", *history.PAIR, *history.COUNTS, *history.MONEY)
+
+
 def backed_payouts(spark: SparkSession, tables_dir: str, start: Date = DEFAULT_SINCE,
                    end_month: Date | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
@@ -182,6 +200,18 @@ def cohort_activation_funnel(spark: SparkSession, tables_dir: str, start: Date =
     return cohorts.cohort_activation_funnel(t.actions, _dim(t), start, end)
 
 
+def affiliate_churn(spark: SparkSession, tables_dir: str, since: Date = DEFAULT_SINCE,
+                    end: Date = DEFAULT_END) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cohorts.affiliate_churn(t.actions, _dim(t), _months(t, since, end), since)
+
+
+def referred_affiliate_uplift(spark: SparkSession, tables_dir: str, since: Date = DEFAULT_SINCE,
+                              end: Date = DEFAULT_END) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ranks.referred_affiliate_uplift(t.actions, _dim(t, since), _months(t, since, end), since)
+
+
 # --- lifetime economics -------------------------------------------------------
 
 def lifetime_bookings(spark: SparkSession, tables_dir: str,
@@ -260,12 +290,31 @@ def monthly_revenue_variation(spark: SparkSession, tables_dir: str,
     return audits.monthly_revenue_variation(_t(spark, tables_dir).actions, since, threshold)
 
 
+def affiliate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return audits.affiliate_statements(t.actions, t.affiliate_infos)
+
+
+def booking_spikes(spark: SparkSession, tables_dir: str, alpha: float = 0.001) -> DataFrame:
+    return screens.booking_spikes(_t(spark, tables_dir).actions, alpha)
+
+
+def self_referral_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return screens.self_referral_screen(t.actions, _dim(t))
+
+
 # --- referral tree -------------------------------------------------------------
 
 def referral_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.referral_tree(_t(spark, tables_dir).users)
 
 
+def legacy_referral_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The referral tree of the older partner network, with chains of thousands of hops."""
+    return graph.referral_tree(_t(spark, tables_dir).legacy_accounts)
+
+
 def referral_subtree_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return graph.referral_subtree_revenue(t.users, t.affiliate_infos, t.actions)
@@ -294,6 +343,11 @@ def order_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.order_current_state(_t(spark, tables_dir).action_log)
 
 
+def order_state_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return lifecycle.order_state_conflicts(t.actions, t.action_log)
+
+
 def state_path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.state_path_counts(_t(spark, tables_dir).action_log)
 
@@ -308,8 +362,7 @@ def state_transition_durations(spark: SparkSession, tables_dir: str) -> DataFram
 
 def cancel_rate_binomial_screen(spark: SparkSession, tables_dir: str,
                                 alpha: float = 0.01) -> DataFrame:
-    from partnerlens.operators.screens import cancel_rate_binomial_screen as screen
-    return screen(_t(spark, tables_dir).action_log, alpha)
+    return screens.cancel_rate_binomial_screen(_t(spark, tables_dir).action_log, alpha)
 
 
 # --- statistics ------------------------------------------------------------------
@@ -381,6 +434,12 @@ def binomial_tests_fdr(spark: SparkSession, tables_dir: str, p: float = 0.5,
 
 def affiliate_ltv_forecast(spark: SparkSession, tables_dir: str, as_of: Date = DEFAULT_END,
                            horizon: int = 24, since: Date = DEFAULT_SINCE) -> DataFrame:
-    from partnerlens.operators.forecast import affiliate_ltv_forecast as forecast
     t = _t(spark, tables_dir)
-    return forecast(t.actions, _dim(t, since), as_of, horizon, since)
+    return forecast.affiliate_ltv_forecast(t.actions, _dim(t, since), as_of, horizon, since)
+
+
+def cohort_ltv_forecast_accuracy(spark: SparkSession, tables_dir: str, since: Date = DEFAULT_SINCE,
+                                 end: Date = DEFAULT_END) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return forecast.cohort_ltv_forecast_accuracy(t.actions, _dim(t, since), _months(t, since, end),
+                                                 since=since, end=end)

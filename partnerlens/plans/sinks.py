@@ -8,7 +8,7 @@ overwrite), which is how a Parquet table is upserted without rewriting it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,31 +67,40 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     spark.catalog.refreshTable(table)
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
-    """Stable bucket of a key, used as the partition of upserted tables."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def append_partials(partials: DataFrame, table: str, batch_id: int,
+                    location: str | None = None) -> None:
+    """Store the partial aggregates of one batch in a table that is combined when read.
 
+    A batch only writes its own partition, whatever keys it touches, and writing it again
+    replaces that partition.  ``merged_to`` is -1 for single batches; see
+    ``merge_partials``.
+    """
+    rows = partials.select("*", F.lit(-1).cast("long").alias("merged_to"),
+                           F.lit(int(batch_id)).cast("long").alias("batch_id"))
+    overwrite_partitions(rows, table, ["merged_to", "batch_id"], location)
+
+
+def current_partials(spark: SparkSession, table: str) -> DataFrame:
+    """The partial rows that make up a table's state: the last merged ones and those of
+    later batches.  Which these are is known from the partitions' names alone."""
+    parts = [dict(p.split("=") for p in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    merged = max(int(p["merged_to"]) for p in parts)
+    rows = current_table(spark, table)
+    later = (F.col("merged_to") == -1) & (F.col("batch_id") > merged)
+    return rows.where(later | (F.col("merged_to") == merged) if merged >= 0 else later).drop("merged_to", "batch_id")
 
-def upsert_by_key(changes: DataFrame, table: str, keys: Sequence[str],
-                  buckets: int = 64, location: str | None = None) -> None:
-    """Insert or replace the rows of ``changes`` in ``table`` by ``keys``.
 
-    The table is partitioned by a hash bucket of the key, so only the buckets
-    that ``changes`` touches are read and rewritten.  ``changes`` must hold the
-    complete new row of each key it names (as streaming aggregations in update
-    mode emit), which makes applying it twice the same as applying it once.
+def merge_partials(spark: SparkSession, table: str, combine: Callable[[DataFrame], DataFrame],
+                   batch_id: int) -> None:
+    """Write the state up to ``batch_id`` as one combined part, which readers then start from.
+
+    Partitions of the batches it covers are no longer read and can be dropped.  Call it now
+    and then, so that a read combines few parts.
     """
-    spark: SparkSession = changes.sparkSession
-    incoming = changes.withColumn("bucket", key_bucket(keys, buckets))
-    if not spark.catalog.tableExists(table):
-        overwrite_partitions(incoming, table, ["bucket"], location)
-        return
-    touched = incoming.select("bucket").distinct()
-    stored = (current_table(spark, table).join(touched, "bucket", "left_semi")
-              .join(incoming.select(*keys), list(keys), "left_anti"))
     checkpoint_root(spark)
-    merged = stored.unionByName(incoming).checkpoint()
-    overwrite_partitions(merged, table, ["bucket"])
+    rows = combine(current_partials(spark, table)).checkpoint().select(
+        "*", F.lit(int(batch_id)).cast("long").alias("merged_to"), F.lit(int(batch_id)).cast("long").alias("batch_id"))
+    overwrite_partitions(rows, table, ["merged_to", "batch_id"])
 
 
 def table_location(root: str | None, table: str) -> str | None:

@@ -23,6 +23,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("internal", T.IntegerType()),
         T.StructField("created_at", T.TimestampNTZType()),
     ]),
+    # accounts of an older partner network, with the account that referred each
+    "legacy_accounts": T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("parent_id", T.LongType()),
+    ]),
+    # load journal of the ledger, one row per delivered copy of a ledger unit
+    "action_loads": T.StructType([
+        T.StructField("internal_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]),
     # money ledger: bookings (type 'action') and referral payouts (type 'referral')
     "actions": T.StructType([
         T.StructField("id", T.StringType()),

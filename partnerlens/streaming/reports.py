@@ -38,7 +38,7 @@ def streaming_bernoulli_counts(spark: SparkSession, tables_dir: str,
         read_stream(spark, tables_dir, "taste_trials", max_files_per_trigger), table,
         f"{run}/checkpoint", available_now=True, location_root=f"{run}/tables")
     q.awaitTermination()
-    return current_table(spark, table).select("experiment_id", "k", "n")
+    return jobs.running_counts(spark, table)
 
 
 def streaming_order_current_state(spark: SparkSession, tables_dir: str,
@@ -48,8 +48,7 @@ def streaming_order_current_state(spark: SparkSession, tables_dir: str,
         read_stream(spark, tables_dir, "action_log", max_files_per_trigger), table,
         f"{run}/checkpoint", available_now=True, location_root=f"{run}/tables")
     q.awaitTermination()
-    return current_table(spark, table).select("id", "marker", "campaign_id", "action_state", "booked_at",
-                                     "updated_at", "versions", "first_updated_at")
+    return jobs.running_states(spark, table)
 
 
 def streaming_ledger_dedup(spark: SparkSession, tables_dir: str,

@@ -3,7 +3,8 @@ the end of the data, its cohort totals must beat revenue-to-date as a guess."""
 
 from pyspark.sql import functions as F
 
-from partnerlens.operators.forecast import actual_horizon_revenue, affiliate_ltv_forecast
+from partnerlens.operators.forecast import (
+    actual_horizon_revenue, affiliate_ltv_forecast, cohort_ltv_forecast_accuracy)
 from partnerlens.operators.referrals import affiliate_dimension
 from partnerlens.plans import reports
 from partnerlens.sources import Tables
@@ -34,3 +35,25 @@ def test_forecast_covers_every_young_affiliate(spark):
                       & (F.col("child_reg_month") <= "2020-11-01"))
     assert out.count() == young.count()
     assert out.where(F.col("predicted_revenue").isNull()).count() == 0
+
+
+def test_accuracy_of_held_out_cohorts(spark):
+    rows = reports.cohort_ltv_forecast_accuracy(spark, data_dir("sf0.01")).collect()
+    assert [r.child_reg_month.year for r in rows] == [2018] * 12
+    assert all(r.abs_error >= abs(r.forecast_revenue - float(r.actual_revenue)) - 1e-6 for r in rows)
+    ltv = reports.cohort_ltv(spark, data_dir("sf0.01"), max_age=24).groupBy("child_reg_month").agg(F.sum("profit"))
+    assert {r.child_reg_month: r.actual_revenue for r in rows}.items() <= dict(ltv.collect()).items()
+    if sum(r.affiliates for r in rows) >= 1000:
+        assert sum(r.abs_error for r in rows) < sum(float(r.baseline_error) for r in rows)
+
+
+def test_later_rows_do_not_reach_the_model(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    dim = affiliate_dimension(t.users, t.affiliate_infos, "2014-01-01")
+    months = reports.month_spine(spark, data_dir("sf0.001"))
+    # affiliates registered before 2018 only serve training, so their later revenue must not matter
+    old = dim.where(F.col("created_at") < "2018-01-01").select("marker")
+    later = t.actions.where(F.col("booked_at") >= "2018-01-01").join(old, "marker", "left_semi")
+    more = t.actions.unionByName(later.withColumn("action_profit", F.lit(10**9)).select(*t.actions.columns))
+    plain, changed = (sorted(map(tuple, cohort_ltv_forecast_accuracy(a, dim, months).collect())) for a in (t.actions, more))
+    assert plain == changed

@@ -1,14 +1,18 @@
 """Jobs write tables that reruns replace, and incremental jobs end equal to
 the full report."""
 
+import datetime as dt
 import uuid
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from partnerlens.operators.lifecycle import order_current_state
 from partnerlens.operators.referrals import affiliate_dimension, monthly_earnings
 from partnerlens.plans import jobs, reports
-from partnerlens.plans.refresh import refresh_monthly_earnings
+from partnerlens.operators.history import delivered_rows
+from partnerlens.plans.refresh import (
+    earnings_rows, land_batch, landed_rows, merge_loads, refresh_monthly_earnings, replay_loads)
 from partnerlens.plans.sinks import current_table
 from partnerlens.sources import Tables
 from tests.conftest import data_dir
@@ -56,22 +60,23 @@ def test_registry_split(spark):
     tables = data_dir("odd")
     quarantine, clean = name("quarantine"), name("registry")
     jobs.write_registry(spark, tables, quarantine, clean)
-    total = Tables(spark, tables).affiliate_infos.count()
-    assert current_table(spark, quarantine).count() + current_table(spark, clean).count() == total
+    flagged = reports.affiliate_registry_issues(spark, tables)
+    affiliates = Tables(spark, tables).affiliate_infos
+    assert 0 < flagged.count() < affiliates.count()
+    assert same_rows(current_table(spark, quarantine), flagged)
+    assert same_rows(current_table(spark, clean),
+                     affiliates.join(flagged.select("affiliate_id"), "affiliate_id", "left_anti").select(*affiliates.columns))
 
 
 def test_order_snapshot_merge_is_idempotent(spark):
     tables = data_dir("sf0.001")
     log = Tables(spark, tables).action_log
-    first = log.where(F.col("updated_at") < "2018-01-01")
-    later = log.where(F.col("updated_at") >= "2018-01-01")
+    years = [log.where(F.year("updated_at") == y) for y in range(2014, 2022)]
     table = name("orders")
-    jobs.merge_order_snapshot_table(spark, table, first, batch_id=1, buckets=16)
-    jobs.merge_order_snapshot_table(spark, table, later, batch_id=2, buckets=16)
-    jobs.merge_order_snapshot_table(spark, table, later, batch_id=2, buckets=16)
-    expected = order_current_state(log)
-    got = current_table(spark, table).select(*expected.columns)
-    assert same_rows(got, expected)
+    for batch_id in (*range(len(years)), 7, 2):  # the last and an older batch run again
+        jobs.merge_order_snapshot_table(spark, table, years[batch_id], batch_id, merge_every=3)
+    expected = order_current_state(log.where(F.year("updated_at").between(2014, 2021)))
+    assert same_rows(jobs.order_snapshot_table(spark, table).select(*expected.columns), expected)
 
 
 def test_refresh_equals_full_report(spark):
@@ -100,6 +105,32 @@ def test_refresh_table_rerun_leaves_it_unchanged(spark):
     assert same_rows(current_table(spark, report).select(*expected.columns), expected)
 
 
+def test_merging_loads_again_or_together_changes_nothing(spark):
+    t = Tables(spark, data_dir("odd"))
+    dim = affiliate_dimension(t.users, t.affiliate_infos)
+    delivered = delivered_rows(earnings_rows(t.actions), t.action_loads)
+    together, apart = name("history"), name("history")
+    replay_loads(spark, delivered, together, f"{together}_landed", dim, loads_per_merge=1000)
+    replay_loads(spark, delivered, apart, f"{apart}_landed", dim, loads_per_merge=40)
+    expected = current_table(spark, together)
+    assert expected.count() > 0 and same_rows(current_table(spark, apart).select(*expected.columns), expected)
+    first = delivered.agg(F.min("loaded_at")).first()[0]
+    rows = delivered.where(F.col("loaded_at") < F.lit(first.isoformat(" ")).cast("timestamp_ntz") + F.expr("INTERVAL 1000 DAYS"))
+    merge_loads(spark, rows, 0, apart, f"{apart}_landed", dim)
+    last = Window.partitionBy("campaign_id", "report_month").orderBy(F.desc("loaded_at"))
+    final = (current_table(spark, together).withColumn("n", F.row_number().over(last)).where("n = 1"))
+    batch = monthly_earnings(delivered, dim)
+    assert sorted(map(tuple, final.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_refresh_reads_only_touched_months(spark):
+    table = name("landed")
+    land_batch(Tables(spark, data_dir("sf0.001")).actions, table, 1)
+    months = lambda df: {f.split("report_month=")[1][:10] for f in df.inputFiles()}
+    rows = landed_rows(spark, table, [dt.date(2019, 3, 1), dt.date(2020, 5, 1)])
+    assert months(rows) == {"2019-03-01", "2020-05-01"} < months(current_table(spark, table))
+
+
 def test_command_line_writes_report(spark):
     table = name("cli")
     jobs.main(["menu_price_variation", "--tables", data_dir("sf0.001"), "--table", table,

@@ -13,7 +13,7 @@ from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
-SKIP = {"referral_tree", "referral_subtree_revenue"}   # run jobs while planning
+SKIP = {"referral_tree", "referral_subtree_revenue", "legacy_referral_tree"}  # run jobs while planning
 
 
 def plan_text(df):

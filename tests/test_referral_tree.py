@@ -49,3 +49,18 @@ def test_whole_users_table(spark):
     got = {r.id: (r.root_id, r.depth, r.in_cycle)
            for r in reports.referral_tree(spark, tables).collect()}
     assert got == brute_force([(r.id, r.parent_id) for r in rows])
+
+
+def test_older_network_with_very_long_chains_and_cycles(spark):
+    tables = data_dir("sf0.001")
+    parent = {r.id: r.parent_id for r in spark.read.parquet(f"{tables}/legacy_accounts.parquet").collect()}
+    parent = {i: p if p != i and p in parent else None for i, p in parent.items()}
+    got = {r.id: (r.root_id, r.depth, r.in_cycle)
+           for r in reports.legacy_referral_tree(spark, tables).collect()}
+    assert got.keys() == parent.keys()
+    for i, p in parent.items():  # an account follows from its parent
+        root, depth, in_cycle = got[i]
+        assert (root, depth, in_cycle) == ((i, 0, False) if p is None else
+                                           (None, None, True) if got[p][2] else (got[p][0], got[p][1] + 1, False))
+    assert max(depth or 0 for _, depth, _ in got.values()) >= len(parent) // 5 - 1
+    assert sum(c for *_, c in got.values()) >= len(parent) // 10

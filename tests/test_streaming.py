@@ -3,6 +3,7 @@ and a query stopped and restarted from its checkpoint neither loses nor
 double-counts rows."""
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -52,42 +53,47 @@ def names():
     return tag, root
 
 
+def arrivals(stream_dir, name):
+    """A new folder into which the files of a table arrive in two goes; each step of the
+    loop stands for a run that stopped and was started again from its checkpoint."""
+    folder = tempfile.mkdtemp(prefix="partnerlens-arrivals-")
+    files = sorted(f for f in os.listdir(stream_dir) if f.startswith(f"{name}-"))
+    for part in (files[:1], files[1:]):
+        for file in part:
+            shutil.copy(os.path.join(stream_dir, file), folder)
+        yield folder
 
 
 def test_bernoulli_counts_stream(spark, stream_dir):
     tag, root = names()
-    table = f"bern_{tag}"
-
-    def start(limit):
-        return jobs.bernoulli_counts_stream(
-            read_stream(spark, stream_dir, "taste_trials", limit or 2), table,
-            f"{root}/ckpt", available_now=True, location_root=f"{root}/tables")
-
-    q = start(1)
-    q.awaitTermination()
-    start(None).awaitTermination()
+    seen = []
+    for folder in arrivals(stream_dir, "taste_trials"):
+        jobs.bernoulli_counts_stream(
+            read_stream(spark, folder, "taste_trials", 1), f"bern_{tag}", f"{root}/ckpt",
+            available_now=True, merge_every=2, location_root=f"{root}/tables").awaitTermination()
+        seen.append(jobs.running_counts(spark, f"bern_{tag}").agg(F.sum("n")).first()[0])
     batch = bernoulli_counts(Tables(spark, data_dir("sf0.001")).taste_trials)
-    assert same_rows(current_table(spark, table).select("experiment_id", "k", "n"), batch)
+    assert same_rows(jobs.running_counts(spark, f"bern_{tag}"), batch)
+    assert 0 < seen[0] < seen[1]
 
 
 def test_order_state_stream(spark, stream_dir):
     tag, root = names()
-    table = f"orders_{tag}"
-    q = jobs.order_state_stream(read_stream(spark, stream_dir, "action_log", 1), table,
-                                f"{root}/ckpt", available_now=True,
-                                location_root=f"{root}/tables")
-    q.awaitTermination()
+    for folder in arrivals(stream_dir, "action_log"):
+        jobs.order_state_stream(
+            read_stream(spark, folder, "action_log", 1), f"orders_{tag}", f"{root}/ckpt",
+            available_now=True, merge_every=3, location_root=f"{root}/tables").awaitTermination()
     batch = order_current_state(Tables(spark, data_dir("sf0.001")).action_log)
-    assert same_rows(current_table(spark, table).select(*batch.columns), batch)
+    assert same_rows(jobs.running_states(spark, f"orders_{tag}").select(*batch.columns), batch)
 
 
 def test_ledger_dedup_stream_and_replayed_batch(spark, stream_dir):
     tag, root = names()
     table = f"ledger_{tag}"
-    q = jobs.ledger_dedup_stream(read_stream(spark, stream_dir, "actions", 1), table,
+    for folder in arrivals(stream_dir, "actions"):
+        jobs.ledger_dedup_stream(read_stream(spark, folder, "actions", 1), table,
                                  f"{root}/ckpt", available_now=True,
-                                 location_root=f"{root}/tables")
-    q.awaitTermination()
+                                 location_root=f"{root}/tables").awaitTermination()
     batch = ledger_replay_dedup(Tables(spark, data_dir("sf0.001")).actions)
     assert same_rows(current_table(spark, table).select(*batch.columns), batch)
     # a fresh query over the same files (as after losing the checkpoint) adds nothing
@@ -103,12 +109,11 @@ def test_monthly_earnings_stream_with_restart(spark, stream_dir):
     table = f"earn_{tag}"
     t = Tables(spark, data_dir("sf0.001"))
     dim = affiliate_dimension(t.users, t.affiliate_infos)
-    for limit in (1, 1, None):
-        q = jobs.monthly_earnings_stream(
-            read_stream(spark, stream_dir, "actions", limit or 4), dim, table,
+    for folder in arrivals(stream_dir, "actions"):
+        jobs.monthly_earnings_stream(
+            read_stream(spark, folder, "actions", 2), dim, table,
             f"{table}_landed", f"{root}/ckpt", available_now=True,
-            location_root=f"{root}/tables")
-        q.awaitTermination()
+            location_root=f"{root}/tables").awaitTermination()
     batch = monthly_earnings(t.actions, dim)
     assert same_rows(current_table(spark, table).select(*batch.columns), batch)
 
@@ -120,5 +125,4 @@ def test_stream_reads_a_table_that_is_a_folder(spark):
     jobs.bernoulli_counts_stream(
         read_stream(spark, root, "taste_trials"), f"folder_{tag}", f"{root}/ckpt",
         available_now=True, location_root=f"{root}/tables").awaitTermination()
-    assert same_rows(current_table(spark, f"folder_{tag}").select("experiment_id", "k", "n"),
-                     bernoulli_counts(trials))
+    assert same_rows(jobs.running_counts(spark, f"folder_{tag}"), bernoulli_counts(trials))
