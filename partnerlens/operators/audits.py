@@ -49,18 +49,16 @@ def unbacked_payouts(actions: DataFrame) -> DataFrame:
     ``has_booking`` tells whether the order has a booking in another state.
     One row per ledger unit; replays collapse.
     """
-    bookings = actions.where(is_booking())
-    paid_ids = bookings.where(F.col("action_state") == "paid").select("id").distinct()
-    any_ids = bookings.select("id").distinct().withColumn("has_booking", F.lit(True))
+    booked = (actions.where(is_booking()).groupBy("id")
+              .agg(F.max(F.col("action_state") == "paid").alias("paid")))
     return (actions.where(is_paid_payout())
-            .join(paid_ids, "id", "left_anti")
             .select("internal_id", "id", "marker", "referral_marker", "campaign_id", "booked_at",
                     usd("affiliate_commission").alias("commission_usd"))
             .dropDuplicates(["internal_id"])
-            .join(any_ids, "id", "left")
+            .join(booked, "id", "left")
+            .where(~F.coalesce("paid", F.lit(False)))
             .select("internal_id", "id", "marker", "referral_marker", "campaign_id", "booked_at",
-                    "commission_usd",
-                    F.coalesce("has_booking", F.lit(False)).alias("has_booking")))
+                    "commission_usd", F.col("paid").isNotNull().alias("has_booking")))
 
 
 def doubled_payouts(actions: DataFrame) -> DataFrame:
@@ -81,19 +79,20 @@ def doubled_payouts(actions: DataFrame) -> DataFrame:
 def bookings_before_registration(actions: DataFrame, affiliates: DataFrame) -> DataFrame:
     """Per affiliate, paid bookings dated before its registration month.
 
-    A booking is before the registration month exactly when its own month is,
-    so rows are first reduced to one per (marker, ledger unit, month); replayed
-    copies collapse map-side and only distinct units meet the registry.
+    A booking is before the registration month exactly when its own month is, so the
+    ledger is first reduced to one row per affiliate and month, and only that meets the
+    registry.
     """
     reg = (affiliates.where(F.col("created_at").isNotNull())
            .select("marker", month_start("created_at").alias("reg_month")))
-    units = (actions.where(is_paid_booking() & F.col("booked_at").isNotNull())
-             .groupBy("marker", "internal_id", month_start("booked_at").alias("m"))
-             .agg(F.min("booked_at").alias("first_at"), F.max("booked_at").alias("last_at")))
-    return (units.join(reg, "marker", "inner")
+    monthly = (actions.where(is_paid_booking() & F.col("booked_at").isNotNull())
+               .groupBy("marker", month_start("booked_at").alias("m"))
+               .agg(F.count_distinct("internal_id").alias("bookings"),
+                    F.min("booked_at").alias("first_at"), F.max("booked_at").alias("last_at")))
+    return (monthly.join(reg, "marker", "inner")
             .where(F.col("m") < F.col("reg_month"))
             .groupBy("marker", "reg_month")
-            .agg(F.count_distinct("internal_id").alias("bookings"),
+            .agg(F.sum("bookings").alias("bookings"),
                  F.min("first_at").alias("first_booked_at"),
                  F.max("last_at").alias("last_booked_at")))
 

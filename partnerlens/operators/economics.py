@@ -98,31 +98,33 @@ def unit_economics(actions: DataFrame, dim: DataFrame, since: str | dt.date = DE
     prof = affiliate_profile(actions, dim, since).withColumn("lifetime", _lifetime(None))
     low, high = bookings_at_least
     zero = usd_zero()
-    totals = (prof.groupBy("flag_child")
-              .agg(F.avg("lifetime").alias("avg_lifetime"),
-                   F.sum(zero_if_null("bookings")).cast("bigint").alias("bookings"),
-                   F.sum(F.coalesce("profit", zero)).cast(USD_TYPE).alias("profit"),
-                   F.sum(zero_if_null("payouts_ref")).cast("bigint").alias("payouts_ref"),
-                   F.sum(F.coalesce("payouts_profit", zero)).cast(USD_TYPE).alias("payouts_profit"),
-                   F.sum(F.coalesce("free_cash", zero)).cast(USD_TYPE).alias("free_cash"),
-                   F.sum(F.coalesce("revenue", zero)).cast(USD_TYPE).alias("revenue"),
-                   F.count(F.lit(1)).alias("markers"),
-                   F.count(F.when(F.coalesce("profit", zero) > commission_over, 1))
-                   .alias("markers_over100usd_com"),
-                   F.count(F.when(F.coalesce("payouts_profit", zero) > payouts_over, 1))
-                   .alias("markers_over50usd_ref_com"),
-                   F.count(F.when(zero_if_null("bookings") >= low, 1)).alias("markers_over1book"),
-                   F.count(F.when(zero_if_null("bookings") >= high, 1)).alias("markers_over5book")))
-    med = exact_rank_quantiles(prof, "flag_child", "lifetime", {"med_lifetime": 0.5})
-    return (totals.join(med, "flag_child", "left")
-            .select("flag_child", "avg_lifetime",
-                    F.col("med_lifetime").cast("int").alias("med_lifetime"),
-                    "bookings", "profit", "payouts_ref", "payouts_profit", "free_cash",
-                    "revenue", "markers",
-                    (F.col("free_cash").cast("double") / F.col("markers"))
-                    .alias("free_cash_per_aff"),
-                    "markers_over100usd_com", "markers_over50usd_ref_com",
-                    "markers_over1book", "markers_over5book"))
+    counts = ("bookings", "payouts_ref", "markers", "markers_over100usd_com", "markers_over50usd_ref_com",
+              "markers_over1book", "markers_over5book")
+    money = ("profit", "payouts_profit", "free_cash", "revenue")
+    # one row per flag and lifetime, which both the totals and the median come from
+    by_lifetime = (prof.groupBy("flag_child", "lifetime")
+                   .agg(F.sum(zero_if_null("bookings")).alias("bookings"),
+                        F.sum(zero_if_null("payouts_ref")).alias("payouts_ref"),
+                        F.count(F.lit(1)).alias("markers"),
+                        F.count(F.when(F.coalesce("profit", zero) > commission_over, 1))
+                        .alias("markers_over100usd_com"),
+                        F.count(F.when(F.coalesce("payouts_profit", zero) > payouts_over, 1))
+                        .alias("markers_over50usd_ref_com"),
+                        F.count(F.when(zero_if_null("bookings") >= low, 1)).alias("markers_over1book"),
+                        F.count(F.when(zero_if_null("bookings") >= high, 1)).alias("markers_over5book"),
+                        *[F.sum(F.coalesce(c, zero)).alias(c) for c in money]))
+    so_far = (Window.partitionBy("flag_child").orderBy("lifetime")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (by_lifetime.withColumn("rank", F.sum("markers").over(so_far))
+              .withColumn("all", F.sum("markers").over(Window.partitionBy("flag_child"))))
+    totals = ranked.groupBy("flag_child").agg(
+        (F.sum(F.col("lifetime") * F.col("markers")) / F.sum("markers")).alias("avg_lifetime"),
+        F.min(F.when(2 * F.col("rank") >= F.col("all"), F.col("lifetime"))).alias("med_lifetime"),
+        *[F.sum(c).cast("bigint").alias(c) for c in counts], *[F.sum(c).cast(USD_TYPE).alias(c) for c in money])
+    return totals.select(
+        "flag_child", "avg_lifetime", "med_lifetime", "bookings", "profit", "payouts_ref", "payouts_profit",
+        "free_cash", "revenue", "markers",
+        (F.col("free_cash").cast("double") / F.col("markers")).alias("free_cash_per_aff"), *counts[3:])
 
 
 def exact_rank_quantiles(df: DataFrame, group: str, value: str,

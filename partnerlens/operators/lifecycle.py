@@ -187,14 +187,12 @@ def order_state_conflicts(actions: DataFrame, action_log: DataFrame) -> DataFram
 # paths and durations
 # ---------------------------------------------------------------------------
 
-def _order_campaign(rows: DataFrame) -> DataFrame:
-    """Campaign of an order: that of its earliest version; ties go to the
-    lowest campaign, NULL last."""
-    key = F.struct(F.col("updated_at").alias("u"),
-                   F.col("campaign_id").isNull().alias("null_last"),
-                   F.col("campaign_id").alias("campaign_id"))
-    return (rows.groupBy("id").agg(F.min(key).alias("k"))
-            .select("id", F.col("k.campaign_id").alias("campaign_id")))
+def _campaign_key() -> F.Column:
+    """Ordering key of a version for its order's campaign: the smallest decides, which is
+    that of the earliest version; ties go to the lowest campaign, NULL last."""
+    return F.struct(F.col("updated_at").alias("updated_at"),
+                    F.col("campaign_id").isNull().alias("null_last"),
+                    F.col("campaign_id").alias("campaign_id"))
 
 
 def state_path_counts(action_log: DataFrame) -> DataFrame:
@@ -202,24 +200,21 @@ def state_path_counts(action_log: DataFrame) -> DataFrame:
 
     Versions are ordered by update time (then by state order); consecutive
     repeats of a state collapse, so 'processing>paid>cancelled' is an order
-    that was paid and then cancelled.  Only the state changes of each order
-    are gathered into its path.
+    that was paid and then cancelled.  The log is read once; only the state
+    changes of each order are gathered into its path.
     """
-    rows = action_log.where(is_booking())
-    steps = rows.select("id", "updated_at", "action_state",
-                        _state_rank().alias("rank")).distinct()
+    steps = (action_log.where(is_booking())
+             .groupBy("id", "updated_at", "action_state", _state_rank().alias("rank"))
+             .agg(F.min(_campaign_key()).alias("campaign")))
     w = Window.partitionBy("id").orderBy("updated_at", "rank", "action_state")
-    changes = (steps.withColumn("prev", F.lag("action_state").over(w))
-               .where(F.col("prev").isNull()
-                      | (F.col("prev") != F.col("action_state")))
-               .withColumn("pos", F.row_number().over(w)))
-    paths = (changes.groupBy("id")
-             .agg(F.array_sort(F.collect_list(F.struct("pos", "action_state"))).alias("steps"))
-             .select("id", F.array_join(F.transform("steps", lambda s: s["action_state"]), ">")
-                     .alias("path")))
-    return (paths.join(_order_campaign(rows), "id", "inner")
-            .groupBy("campaign_id", "path")
-            .agg(F.count(F.lit(1)).alias("orders")))
+    changed = ~F.lag("action_state").over(w).eqNullSafe(F.col("action_state"))
+    step = F.struct("updated_at", "rank", "action_state")
+    paths = (steps.select("id", "campaign", F.when(changed, step).alias("step"))
+             .groupBy("id")
+             .agg(F.array_sort(F.collect_list("step")).alias("steps"), F.min("campaign").alias("campaign"))
+             .select("campaign.campaign_id", F.array_join(
+                 F.transform("steps", lambda s: s["action_state"]), ">").alias("path")))
+    return paths.groupBy("campaign_id", "path").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def marker_cancellation_rates(action_log: DataFrame) -> DataFrame:
@@ -247,8 +242,8 @@ def state_transition_durations(action_log: DataFrame) -> DataFrame:
     per_order = (rows.groupBy("id")
                  .agg(F.min(F.when(state == "processing", F.col("updated_at"))).alias("processing_at"),
                       F.min(F.when(state == "paid", F.col("updated_at"))).alias("paid_at"),
-                      F.min(F.when(state == "cancelled", F.col("updated_at"))).alias("cancelled_at"))
-                 .join(_order_campaign(rows), "id", "inner"))
+                      F.min(F.when(state == "cancelled", F.col("updated_at"))).alias("cancelled_at"),
+                      F.min(_campaign_key())["campaign_id"].alias("campaign_id")))
 
     def second_of_day(c: str) -> F.Column:
         return (F.hour(c) * 3600 + F.minute(c) * 60).cast("double") + F.date_part(

@@ -45,7 +45,9 @@ def test_booking_date_filter_reaches_scan(spark):
 
 @pytest.mark.parametrize("name,table", [("active_affiliates", "actions"),
                                         ("order_timeline", "action_log"),
-                                        ("order_timeline_network", "action_log")])
+                                        ("order_timeline_network", "action_log"),
+                                        ("state_path_counts", "action_log"),
+                                        ("state_transition_durations", "action_log")])
 def test_fact_table_scanned_once(spark, name, table):
     text = plan_text(getattr(reports, name)(spark, data_dir("sf0.001")))
     assert text.count(f"{table}.parquet") == 1
