@@ -29,9 +29,13 @@ MIN_BARS = 3
 # Runs of marks that spam hangs on its words.
 MARK_RUNS = ("!!", "??", "**", "$$", "%%", "##", "&&", "==", "~~", "<<", ">>")
 # Stock phrases of web pages, in lower case.
-BOILERPLATE = ("all rights reserved", "terms of use", "terms of service", "privacy policy",
-               "cookie", "javascript", "newsletter", "click here", "skip to content",
-               "lorem ipsum")
+BOILERPLATE = (
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy",
+    "use cookies", "uses cookies", "accept cookies", "accept all cookies", "enable javascript",
+    "javascript is disabled", "our newsletter", "click here", "skip to content", "lorem ipsum",
+    "alle rechte vorbehalten", "datenschutzerklärung", "verwendet cookies", "cookies akzeptieren",
+    "tous droits réservés", "politique de confidentialité", "utilise des cookies", "accepter les cookies",
+    "todos los derechos reservados", "política de privacidad", "utiliza cookies", "aceptar cookies")
 
 
 def _holds_any(text: Column, parts: tuple[str, ...]) -> Column:
@@ -64,31 +68,22 @@ def _windows(hashes: Column, n: Column) -> Column:
                    F.lit(1), F.greatest(n - 2, F.lit(0)))
 
 
-def _positions_above(windows: Column, bits: Column) -> Column:
-    """Sorted keys that hold a window's hash above its position.
+def _words_under_twins(windows: Column) -> Column:
+    """How many words lie under windows that occur twice or more.
 
-    Sorting puts equal windows side by side in n log n steps.  The position takes
-    only as many bits as the document needs; the rest is hash, 49 bits of it for a
-    text of 20,000 words.
+    Sorting the windows' hashes with their positions puts equal ones side by side in
+    n log n steps.
     """
-    return F.sort_array(F.transform(windows, lambda w, i: F.call_function(
-        "shiftleft", w, bits).bitwiseOR(i.cast("long"))))
-
-
-def _words_under_twins(keys: Column, bits: Column) -> Column:
-    """How many words lie under windows whose hash has an equal neighbour."""
-    def same(k: Column, other: Column) -> Column:
-        high = F.call_function("shiftright", k.bitwiseXOR(other), bits)
-        return F.coalesce(high == 0, F.lit(False))
-
+    keys = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("at"))))
+    # the sorted keys are named by a one-element array, so that they are worked out once
+    pairs = F.transform(F.array(keys), lambda k: F.filter(k, lambda x, i: (
+        F.coalesce(F.get(k, i - 1)["window"] == x["window"], F.lit(False))
+        | F.coalesce(F.get(k, i + 1)["window"] == x["window"], F.lit(False)))))
+    places = F.sort_array(F.transform(F.get(pairs, F.lit(0)), lambda x: x["at"].cast("long")))
     long = lambda x: F.lit(x).cast("long")
-    twins = F.filter(keys, lambda k, i: same(k, F.get(keys, i - 1)) | same(k, F.get(keys, i + 1)))
-    mask = F.call_function("shiftleft", long(1), bits) - 1
     start = F.struct(long(0).alias("n"), long(-3).alias("last"))
-    return F.aggregate(
-        F.sort_array(F.transform(twins, lambda k: k.bitwiseAND(mask))), start,
-        lambda s, p: F.struct((s["n"] + F.least(long(3), p - s["last"])).alias("n"),
-                              p.alias("last")), lambda s: s["n"])
+    return F.aggregate(places, start, lambda s, p: F.struct(
+        (s["n"] + F.least(long(3), p - s["last"])).alias("n"), p.alias("last")), lambda s: s["n"])
 
 
 def judged(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS,
@@ -114,13 +109,10 @@ def judged(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS,
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
     step = step.withColumn("windows", _windows(F.col("hashes"), F.col("n"))).drop("hashes")
-    bits = F.length(F.bin("n"))
     # most documents repeat no window at all, and are done here
-    step = step.withColumn("keys", F.when(
-        F.size(F.array_distinct("windows")) < F.size("windows"),
-        _positions_above(F.col("windows"), bits))).drop("windows")
-    step = step.withColumn("n_repeat_words", F.coalesce(
-        _words_under_twins(F.col("keys"), bits), F.lit(0).cast("long")))
+    step = step.withColumn("n_repeat_words", F.when(
+        F.size(F.array_distinct("windows")) < F.size("windows"), _words_under_twins(F.col("windows")))
+        .otherwise(F.lit(0).cast("long"))).drop("windows")
     step = step.withColumn("base_failed", (F.col("n") < min_words)
                            | (100 * F.col("n_repeat_words") > max_repeated * F.col("n")))
     left_chars = F.length(F.replace("clean_text", F.lit(" "), F.lit("")))
