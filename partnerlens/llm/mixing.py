@@ -11,6 +11,7 @@ nothing but those sums travels between steps.  All of it is DataFrame operations
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,8 @@ from partnerlens.llm.common import read_table, saved, words_of
 TARGETS = {"clean": 0.98, "low quality": 0.01, "toxic": 0.01}
 # Labelled documents per domain that the classifier is fitted on.
 LABELLED_PER_DOMAIN = 3000
-# Features of the classifier, the most telling ones; this bounds its table.
-MAX_FEATURES = 50_000
+# Features of fewer labelled documents are left out.  With the sample's size this bounds
+# the classifier's table.
 MIN_DOCUMENTS = 5
 # As many documents like the average are added to those of each domain.
 SHRINKAGE = 10.0
@@ -32,7 +33,6 @@ SHRINKAGE = 10.0
 # tell languages apart rather than domains, mark none.
 MIN_RATIO = 2.0
 MIN_DEVIATIONS = 5.0
-STEPS = 25
 # What stands for the log share of a domain that is never predicted.
 NEVER = -1e6
 TOLERANCE = 1e-4
@@ -85,8 +85,7 @@ def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str],
     table = saved(counts.select("feature", deviations.alias("deviations"),
                                 F.array(*[F.log(r) - F.log(1 - r) for r in rate]).alias("weights"),
                                 *[F.log(1 - r).alias(f"without{i}") for i, r in enumerate(rate)])
-                  .where(F.col("deviations") >= MIN_DEVIATIONS)
-                  .orderBy(F.col("deviations").desc(), "feature").limit(MAX_FEATURES))
+                  .where(F.col("deviations") >= MIN_DEVIATIONS))
     without = table.agg(*[F.coalesce(F.sum(f"without{i}"), F.lit(0.0)) for i in range(len(names))]).first()
     # a domain that no document is labelled with is never predicted
     return table.select("feature", "weights"), [
@@ -122,30 +121,37 @@ def _rate(p: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(past, F.lit(1.0), lambda r, s: F.least(F.lit(1.0), F.greatest(F.lit(0.0), r - change(s))))
 
 
-def fit_rates(soft: DataFrame, targets: list[float], steps: int = STEPS,
-              tolerance: float = TOLERANCE) -> Column:
-    """The rate of a document as an expression of its probabilities ``p``.
+def fit_rates(soft: DataFrame, targets: list[float], tolerance: float = TOLERANCE) -> tuple[Column, list[float]]:
+    """The rate of a document as an expression of its probabilities ``p``, and the share
+    of the expected tokens that each domain then has.
 
-    The total is set by the domain with the largest target, whose documents stay;
-    what a domain lacks even at rate 1 stays lacking.
+    The total is set by the domain with the largest target, whose documents stay.  Steps
+    go on until no domain is further from its goal than the tolerance, or until a step no
+    longer brings the domains closer: then no rates between 0 and 1 meet the targets, and
+    the shares tell by how much they are missed.
     """
     k, taken = len(targets), []
     main = max(range(k), key=lambda i: targets[i])
     expected = lambda weight: [F.sum(F.col("tokens") * weight * F.col("p")[i]) for i in range(k)]
     now = soft.agg(*expected(F.lit(1.0)), *[F.sum(F.col("tokens") * F.col("p")[i] ** 2) for i in range(k)]).first()
     if not now[main]:
-        return _rate(F.col("p"), taken)
+        return _rate(F.col("p"), taken), [(n or 0.0) / (sum(x or 0.0 for x in now[:k]) or 1.0) for n in now[:k]]
     goal = [now[main] / targets[main] * t for t in targets]
     # each domain's step is scaled by the curvature of its own error
     scale = [max(now[k + i] or 0.0, 1e-9) for i in range(k)]
     now = list(now)[:k]
-    for _ in range(steps):
+    distance = lambda tokens: math.dist(tokens, goal) / sum(goal)
+    damping = 1.0
+    while distance(now) > tolerance and damping <= 64:
         error = [a - b for a, b in zip(now, goal)]
-        taken.append([max(-1.0, min(1.0, e / s / 2 ** (i == main))) for i, (e, s) in enumerate(zip(error, scale))])
-        before, now = now, list(soft.agg(*expected(_rate(F.col("p"), taken))).first())
-        if max(abs(a - b) for a, b in zip(now, before)) <= tolerance * sum(goal):
-            break
-    return _rate(F.col("p"), taken)
+        step = [max(-1.0, min(1.0, e / s / 2 ** (i == main) / damping)) for i, (e, s) in enumerate(zip(error, scale))]
+        after = list(soft.agg(*expected(_rate(F.col("p"), [*taken, step]))).first())
+        if distance(after) < 0.95 * distance(now):
+            taken.append(step)
+            now = after
+        else:  # it may have gone too far
+            damping *= 2
+    return _rate(F.col("p"), taken), [n / (sum(now) or 1.0) for n in now]
 
 
 def mixed(docs: DataFrame, domains: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
@@ -158,7 +164,10 @@ def mixed(docs: DataFrame, domains: DataFrame, targets: dict[str, float] | None
     names = list(targets)
     weights, priors = fit_domains(docs, domains.where(F.col("domain").isin(names)), names)
     soft = saved(posteriors(docs, weights, priors))
-    rate = fit_rates(soft, list(targets.values()))
+    rate, shares = fit_rates(soft, list(targets.values()))
+    if math.dist(shares, [t / sum(targets.values()) for t in targets.values()]) > 10 * TOLERANCE:
+        reached = ", ".join(f"{n} {s:.4f}" for n, s in zip(names, shares))
+        logging.getLogger(__name__).warning("the documents cannot meet the target shares; reached: %s", reached)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     return soft.withColumn("rate", rate).withColumn("kept", draw < F.col("rate"))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 from partnerlens.llm import backoff, licences, mixing, perplexity, pieces, quality_rules, simhash, token_counts
 
@@ -32,9 +33,10 @@ def words(text):
 
 
 def test_quality_measures(docs):
-    got = quality_rules.judged(docs).select("row.text", "n_words", "n_repeat_words", "n_dup_lines", "kept").collect()
+    got = quality_rules.judged(docs).select("row.text", "n_words", "n_repeat_words", "n_dup_lines", "kept",
+                                            "word_chars", "n_symbols", "base_failed").collect()
     assert len(got) == len(TEXTS)
-    for text, n, repeated, lines, kept in got:
+    for text, n, repeated, lines, kept, chars, symbols, failed in got:
         w = words(text)
         seen = {}
         for i in range(len(w) - 2):
@@ -42,9 +44,37 @@ def test_quality_measures(docs):
         under = {j for at in seen.values() if len(at) > 1 for i in at for j in (i, i + 1, i + 2)}
         full = [x for x in (text or "").split("\n") if words(x)]
         assert (n, repeated, lines) == (len(w), len(under), len(full) - len(set(full)))
+        assert (chars, symbols) == (sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")))
+        assert failed == (n < 50 or 100 * repeated > 50 * n)
         assert kept == (text is not None and text.startswith(CLEAN))
 
 
+def test_repeats_in_a_very_long_text(spark):
+    # four million different words, with six of them said twice in a row of windows
+    count = 4_000_000
+    long = spark.range(1).select(F.expr(
+        f"concat(array_join(transform(sequence(1, {count}), i -> concat('w', i)), ' '), ' w1 w2 w3')").alias("text"))
+    row = quality_rules.judged(long).select("n_words", "n_repeat_words", "n_dup_lines").first()
+    assert tuple(row) == (count + 3, 6, 0)
+
+
+def test_ordinary_sentences_stay(spark):
+    # sentences made up for the test
+    lines = ["She baked a cookie for her brother.", "JavaScript was new when he learned to write programs.",
+             "We use cookies to make this site better.", "Wir haben alle Kekse gegessen."]
+    kept = quality_rules.judged(spark.createDataFrame([(1, "\n".join(lines))], SCHEMA)).first().clean_text
+    assert kept.split("\n") == [lines[0], lines[1], lines[3]]
+
+
+def test_mixing_reports_targets_out_of_reach(spark):
+    soft = spark.createDataFrame([(100.0, [1.0, 0.0])] * 9 + [(100.0, [0.0, 1.0])], "tokens double, p array<double>")
+    rate, shares = mixing.fit_rates(soft, [0.95, 0.05])
+    kept = soft.select(F.sum(F.col("tokens") * rate * F.col("p")[1]) / F.sum(F.col("tokens") * rate)).first()[0]
+    assert abs(shares[1] - 0.05) < 1e-3 and abs(kept - shares[1]) < 1e-9
+    _, shares = mixing.fit_rates(soft, [0.5, 0.5])  # there is too little of the second
+    assert abs(shares[1] - 0.1) < 1e-3
+
+
 def test_scripts_without_capitals_are_kept(spark):
     # plain sentences made up for the test, in Hindi and Arabic; the last is all capitals
     hindi = "\n".join(f"यह बगीचे के पेड़ {i} की एक छोटी कहानी है।" for i in range(10))
