@@ -43,13 +43,25 @@ class Entries:
         most = np.maximum(abs(low - self.entries), abs(high - self.entries))
         return np.flatnonzero((least ** 2).sum(axis=1) <= (most ** 2).sum(axis=1).min())
 
+    @staticmethod
+    def _grouped(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An order that brings equal cells together, and where in it a new cell begins."""
+        low, high = cells.min(axis=0), cells.max(axis=0)
+        if np.prod(high - low + 1.0) < 2 ** 62:
+            keys = np.zeros(len(cells), np.int64)
+            for column, a, b in zip(cells.T, low, high):
+                keys = keys * (b - a + 1) + column - a
+            order = np.argsort(keys, kind="stable")
+            return order, np.append(True, keys[order][1:] != keys[order][:-1])
+        order = np.lexsort(cells.T)
+        return order, np.append(True, (cells[order][1:] != cells[order][:-1]).any(axis=1))
+
     def nearest(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and squared distance of the nearest entry, the first of equal ones."""
         if not parts.size:
             return np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
         cells = np.ascontiguousarray(parts >> CELL_BITS)
-        order = np.lexsort(cells.T)
-        new = np.append(True, (cells[order][1:] != cells[order][:-1]).any(axis=1))
+        order, new = self._grouped(cells)
         if len(self.cells) > REMEMBERED:
             self.cells.clear()
         possible = []
@@ -64,7 +76,9 @@ class Entries:
         starts = np.cumsum(count) - count
         row = np.repeat(np.arange(len(order)), count)
         entry = np.concatenate(possible)[(np.cumsum(sizes) - sizes)[which][row] + np.arange(len(row)) - starts[row]]
-        far = ((parts[order][row] - self.entries[entry]) ** 2).sum(axis=1)
+        far = np.zeros(len(row), np.int64)
+        for part, own in zip(parts[order].T, self.entries.T):
+            far += (part[row] - own[entry]) ** 2
         best = np.minimum.reduceat(far * len(self.entries) + entry, starts)
         number, distance = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
         number[order], distance[order] = best % len(self.entries), best // len(self.entries)
