@@ -233,3 +233,42 @@ def affiliate_statements(actions: DataFrame, affiliates: DataFrame) -> DataFrame
             .withColumn("balance", F.sum("total").over(to_date).cast(USD_TYPE))
             .select("marker", "statement_month", "own_units", "referral_units", "unpriced_units",
                     "own_commission", "referral_commission", "total", "balance"))
+
+
+LEDGER_FLAGS = ("unknown_value", "unknown_marker", "no_campaign", "no_rate", "no_child", "own_child",
+                "wrong_parent")
+
+
+def ledger_flags(actions: DataFrame, users: DataFrame, affiliates: DataFrame) -> DataFrame:
+    """Every ledger unit once, with one boolean per problem and ``flagged``.
+
+    A payout must name a registered child other than the payee, and the payee must be the
+    affiliate that referred the child.
+    """
+    units = actions.select(*LEDGER_COLUMNS).dropDuplicates(["internal_id"])
+    referred_by = users.select(F.col("id").alias("affiliate_id"), "parent_id")
+    parents = affiliates.select(F.col("affiliate_id").alias("parent_id"), F.col("marker").alias("_parent"))
+    children = (affiliates.select("affiliate_id", F.col("marker").alias("referral_marker"))
+                .join(referred_by, "affiliate_id", "left").join(parents, "parent_id", "left")
+                .select("referral_marker", "_parent", F.lit(True).alias("_known_child")))
+    known = affiliates.select("marker", F.lit(True).alias("_known"))
+    payout = F.col("type") == "referral"
+    child = F.col("_known_child").isNotNull()
+    flags = {
+        "unknown_value": ~(F.col("type").isin("action", "referral") & F.col("action_type").isin("booking", "lead")
+                           & F.col("action_state").isin("paid", "processing", "cancelled")),
+        "unknown_marker": F.col("_known").isNull(),
+        "no_campaign": F.col("campaign_id").isNull(),
+        "no_rate": F.coalesce(F.col("rate_usd") <= 0, F.lit(True)),
+        "no_child": payout & ~child,
+        "own_child": payout & F.coalesce(F.col("referral_marker") == F.col("marker"), F.lit(False)),
+        "wrong_parent": payout & child & ~F.col("marker").eqNullSafe(F.col("_parent"))}
+    return (units.join(known, "marker", "left").join(children, "referral_marker", "left")
+            .select(*LEDGER_COLUMNS, *[flags[f].alias(f) for f in LEDGER_FLAGS])
+            .withColumn("flagged", F.greatest(*LEDGER_FLAGS)))
+
+
+def ledger_issues(actions: DataFrame, users: DataFrame, affiliates: DataFrame) -> DataFrame:
+    """Ledger units that reports would silently drop or that pay the wrong affiliate."""
+    return (ledger_flags(actions, users, affiliates).where("flagged")
+            .select("internal_id", *LEDGER_FLAGS, usd("affiliate_commission").alias("commission_usd")))

@@ -2,15 +2,20 @@
 
 Money adds up over deliveries, but bookings and affiliates count once, when they were
 first delivered.  Each load therefore adds a fixed amount to every column, and a running
-sum over the loads of a campaign and month gives the report after each of them.
+sum over the loads of a campaign and month gives the report after each of them.  The load
+journal also tells how complete a month's revenue is while late rows are still to come.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partnerlens.functions.ledger import USD_TYPE, month_start, usd
+from partnerlens.functions.ledger import (
+    DEFAULT_END, DEFAULT_SINCE, USD_TYPE, as_date, booked_in_months, is_paid_booking, month_start, usd)
+from partnerlens.session import checkpoint_root
 
 PAIR = ("campaign_id", "report_month")
 COUNTS = ("children_affs", "non_children_affs", "affs_with_revenue", "parents_affs",
@@ -65,3 +70,45 @@ def earnings_after_loads(delivered: DataFrame, dim: DataFrame) -> DataFrame:
     return (per_load.join(new_parents, [*PAIR, "loaded_at"], "left").fillna(0, ["parents_affs"])
             .select("loaded_at", *PAIR, *[F.sum(c).over(so_far).cast("bigint").alias(c) for c in COUNTS],
                     *[F.sum(c).over(so_far).cast(USD_TYPE).alias(c) for c in MONEY]))
+
+
+def revenue_completeness(actions: DataFrame, loads: DataFrame, as_of: str | dt.date = "2020-12-01",
+                         first: str | dt.date = DEFAULT_SINCE, last: str | dt.date = DEFAULT_END) -> DataFrame:
+    """How much of each month's revenue had been loaded by a month, and what to expect.
+
+    Revenue that is loaded late follows a pattern: from one month after booking to the next
+    it grows by a factor that all older months show.  A month's expected revenue is what was
+    delivered, times the factors of the months still to come.  Units are reduced to one row
+    per booking month and delay first; all else works on that small table.
+    """
+    now = as_date(as_of).replace(day=1)
+    loaded = loads.groupBy("internal_id").agg(F.min("loaded_at").alias("loaded_at"))
+    zero = F.lit(0).cast(USD_TYPE)
+    whole_months = lambda later, earlier: F.months_between(later, earlier).cast("int")
+    delays = (actions.where(is_paid_booking() & booked_in_months(first, last))
+              .select("internal_id", month_start("booked_at").alias("report_month"),
+                      F.coalesce(usd("action_profit"), zero).alias("usd"))
+              .dropDuplicates(["internal_id"]).join(loaded, "internal_id")
+              .groupBy("report_month", whole_months(month_start("loaded_at"), F.col("report_month")).alias("delay"))
+              .agg(F.sum("usd").alias("usd")))
+    checkpoint_root(actions.sparkSession)
+    delays = delays.checkpoint()
+    ages = (delays.select("report_month").distinct()
+            .withColumn("age", whole_months(F.lit(now), F.col("report_month")))
+            .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("age")))))
+    known = (ages.join(delays, "report_month")
+             .groupBy("report_month", "age", "j")
+             .agg(F.coalesce(F.sum(F.when(F.col("delay") <= F.col("j"), F.col("usd"))), zero).alias("c")))
+    following = F.lead("c").over(Window.partitionBy("report_month").orderBy("j"))
+    factors = (known.withColumn("following", following).where("following IS NOT NULL AND j >= 1")
+               .groupBy("j").agg(F.sum("c").cast("double").alias("c"), F.sum("following").cast("double").alias("following"))
+               .select("j", F.when(F.col("c") != 0, F.col("following") / F.col("c")).otherwise(1.0).alias("factor")))
+    to_come = factors.withColumnRenamed("j", "step")
+    now_known = known.where(F.col("j") == F.col("age")).select("report_month", "age", F.col("c").cast(USD_TYPE).alias("delivered"))
+    actual = delays.groupBy("report_month").agg(F.sum("usd").cast(USD_TYPE).alias("actual"))
+    return (now_known.join(F.broadcast(to_come), F.col("step") >= F.col("age"), "left")
+            .groupBy("report_month", "age", "delivered")
+            .agg(F.coalesce(F.product("factor"), F.lit(1.0)).alias("factor"))
+            .join(actual, "report_month")
+            .select("report_month", "age", "delivered", "factor",
+                    (F.col("delivered").cast("double") * F.col("factor")).alias("expected"), "actual"))

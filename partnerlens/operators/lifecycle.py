@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partnerlens.functions.ledger import USD_TYPE, booked_from, is_booking, usd
+from partnerlens.functions.ledger import (
+    DEFAULT_END, DEFAULT_SINCE, USD_TYPE, as_date, booked_from, is_booking, month_start, usd)
 
 # Parameters of the fraud review as it is usually run.
 REVIEW_SINCE = "2020-01-01"
@@ -158,6 +159,34 @@ def order_snapshot(partials: DataFrame) -> DataFrame:
     return _snapshot_columns(combine_order_states(partials))
 
 
+def order_backlog(actions: DataFrame, action_log: DataFrame, first: str | dt.date = DEFAULT_SINCE,
+                  last: str | dt.date = DEFAULT_END) -> DataFrame:
+    """Orders still in processing at every month end, per campaign, with their age and the
+    commission pending on them.
+
+    An order keeps the state of its last version of a month until the next month in which
+    it has one, so it is reduced to one row per such month, and only open stretches are
+    spread over the month ends they cover.
+    """
+    start, end = as_date(first).replace(day=1), as_date(last).replace(day=1)
+    monthly = (action_log.groupBy("id", month_start("updated_at").alias("month"))
+               .agg(F.max(_version_key()).alias("at")))
+    following = F.lead("month").over(Window.partitionBy("id").orderBy("month"))
+    open_from, open_to = F.greatest("month", F.lit(start)), F.least(F.add_months("next", -1), F.lit(end))
+    stretches = (monthly.select("id", "month", "at", following.alias("next"))
+                 .where((F.col("at.action_state") == "processing") & (open_from <= open_to)))
+    pending = (actions.where(is_booking()).select("id", "internal_id", usd("affiliate_commission").alias("usd"))
+               .dropDuplicates(["id", "internal_id"]).groupBy("id").agg(F.sum("usd").alias("pending")))
+    month_end = F.explode(F.transform(F.sequence(open_from, open_to, F.expr("INTERVAL 1 MONTH")), F.last_day))
+    waited = F.datediff("month_end", F.to_date("booked_at"))
+    return (stretches.join(pending, "id", "left")
+            .select(month_end.alias("month_end"), "at.campaign_id", "at.booked_at", "pending")
+            .groupBy("month_end", "campaign_id")
+            .agg(F.count(F.lit(1)).alias("open_orders"), F.count(F.when(waited > 30, 1)).alias("over_30"),
+                 F.count(F.when(waited > 90, 1)).alias("over_90"),
+                 F.coalesce(F.sum("pending"), F.lit(0)).cast(USD_TYPE).alias("pending_usd")))
+
+
 def order_state_conflicts(actions: DataFrame, action_log: DataFrame) -> DataFrame:
     """Orders whose latest logged state the money ledger doesn't show.
 

@@ -57,6 +57,17 @@ def write_clean_ledger(spark: SparkSession, tables_dir: str, table: str,
                   .repartition("booking_month", share), table, ["booking_month"])
 
 
+def write_checked_ledger(spark: SparkSession, tables_dir: str, quarantine_table: str,
+                         clean_table: str) -> None:
+    """Ledger units with a problem to a quarantine table with their flags, the others to a
+    clean ledger, each unit once."""
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    flags = audits.ledger_flags(t.actions, t.users, t.affiliate_infos).checkpoint()
+    replace_table(flags.where("flagged").drop("flagged"), quarantine_table)
+    replace_table(flags.where("NOT flagged").select(*audits.LEDGER_COLUMNS), clean_table)
+
+
 def write_registry(spark: SparkSession, tables_dir: str, quarantine_table: str,
                    clean_table: str, as_of: str = DEFAULT_END) -> None:
     """Flagged affiliates to a quarantine table, the others to a clean registry."""
@@ -112,12 +123,13 @@ def _parse_params(pairs: Sequence[str]) -> dict:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
     parser.add_argument("report", help="report name (e.g. monthly_earnings), or one of "
-                        "ledger_replay_dedup, registry, order_snapshot, earnings_refresh")
+                        "ledger_replay_dedup, registry, checked_ledger, order_snapshot, "
+                        "earnings_refresh")
     parser.add_argument("--tables", required=True, help="folder with <table>.parquet files")
     parser.add_argument("--table", required=True, help="catalog table to write")
     parser.add_argument("--param", action="append", default=[],
                         help="report parameter as key=value (JSON values allowed)")
-    parser.add_argument("--clean-table", help="registry: table of unflagged affiliates")
+    parser.add_argument("--clean-table", help="registry, checked_ledger: table of what has no problem")
     parser.add_argument("--new-rows", help="order_snapshot, earnings_refresh: Parquet folder "
                         "of newly loaded rows")
     parser.add_argument("--batch-id", type=int, help="increasing id of the loaded batch")
@@ -130,6 +142,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         write_clean_ledger(spark, args.tables, args.table)
     elif args.report == "registry":
         write_registry(spark, args.tables, args.table, args.clean_table, **params)
+    elif args.report == "checked_ledger":
+        write_checked_ledger(spark, args.tables, args.table, args.clean_table)
     elif args.report == "order_snapshot":
         rows = spark.read.schema(SCHEMAS["action_log"]).parquet(args.new_rows)
         merge_order_snapshot_table(spark, args.table, rows, args.batch_id, **params)

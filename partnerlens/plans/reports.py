@@ -212,6 +212,17 @@ def referred_affiliate_uplift(spark: SparkSession, tables_dir: str, since: Date
     return ranks.referred_affiliate_uplift(t.actions, _dim(t, since), _months(t, since, end), since)
 
 
+def affiliate_survival(spark: SparkSession, tables_dir: str, since: Date = DEFAULT_SINCE,
+                       end: Date = DEFAULT_END) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cohorts.affiliate_survival(t.actions, _dim(t, since), since, end)
+
+
+def affiliate_tiers(spark: SparkSession, tables_dir: str, since: Date = DEFAULT_SINCE) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ranks.affiliate_tiers(t.actions, t.affiliate_infos, since)
+
+
 # --- lifetime economics -------------------------------------------------------
 
 def lifetime_bookings(spark: SparkSession, tables_dir: str,
@@ -295,6 +306,16 @@ def affiliate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.affiliate_statements(t.actions, t.affiliate_infos)
 
 
+def ledger_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return audits.ledger_issues(t.actions, t.users, t.affiliate_infos)
+
+
+def revenue_completeness(spark: SparkSession, tables_dir: str, as_of: Date = "2020-12-01") -> DataFrame:
+    t = _t(spark, tables_dir)
+    return history.revenue_completeness(t.actions, t.action_loads, as_of)
+
+
 def booking_spikes(spark: SparkSession, tables_dir: str, alpha: float = 0.001) -> DataFrame:
     return screens.booking_spikes(_t(spark, tables_dir).actions, alpha)
 
@@ -343,6 +364,11 @@ def order_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.order_current_state(_t(spark, tables_dir).action_log)
 
 
+def order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return lifecycle.order_backlog(t.actions, t.action_log)
+
+
 def order_state_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return lifecycle.order_state_conflicts(t.actions, t.action_log)

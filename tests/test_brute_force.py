@@ -274,3 +274,105 @@ def test_self_referral_screen(spark, world):
                                  at_least(before + after, before, Fraction(1, 2)))
     assert expected
     same(reports.self_referral_screen(spark, world.folder), expected, 1)
+
+
+def test_affiliate_survival(spark, world):
+    last = {}
+    for a in world.bookings():
+        if a["booked_at"] < dt.datetime(2020, 12, 1):
+            last[a["marker"]] = max(last.get(a["marker"], FIRST), month(a["booked_at"]))
+    lives = Counter()
+    for marker, (_, created) in world.dim.items():
+        if created and dt.datetime(2014, 1, 1) <= created < dt.datetime(2020, 12, 1):
+            start = month(created)
+            end = max(start, last.get(marker, start))
+            lives[world.child(marker), age(end, start) - 1, end < dt.date(2020, 5, 1)] += 1
+    expected = {}
+    for flag in (0, 1):
+        left, survival = sum(n for (f, *_), n in lives.items() if f == flag), 1.0
+        for a in range(max(a for f, a, _ in lives if f == flag) + 1):
+            ended, still = lives[flag, a, True], lives[flag, a, False]
+            survival *= 1 - ended / left
+            expected[flag, a] = (left, ended, still, survival)
+            left -= ended + still
+    same(reports.affiliate_survival(spark, world.folder), expected, 2)
+
+
+def test_affiliate_tiers(spark, world):
+    revenue = defaultdict(Decimal)
+    for a in {a["internal_id"]: a for a in world.bookings() if a["marker"] in world.external}.values():
+        m = month(a["booked_at"])
+        revenue[a["marker"], later(m, -((m.month - 1) % 3))] += usd(a) or 0
+    tiers = {}
+    for (marker, quarter), own in revenue.items():
+        others = [r for (_, q), r in revenue.items() if q == quarter and r > 0]
+        share = float(sum(r for r in others if r > own)) / float(sum(others)) if others else None
+        tiers[marker, quarter] = own, share, "C" if share is None or share >= 0.95 else "B" if share >= 0.8 else "A"
+    expected = {(m, q): (*t, tiers.get((m, later(q, -3)), (None,))[-1]) for (m, q), t in tiers.items()}
+    same(reports.affiliate_tiers(spark, world.folder), expected, 2)
+
+
+def test_ledger_issues(spark, world):
+    markers = {a["marker"]: a["affiliate_id"] for a in world.affiliates}
+    accounts = {i: m for m, i in markers.items()}
+    parent_of = {u["id"]: u["parent_id"] for u in pq.read_table(f"{world.folder}/users.parquet").to_pylist()}
+    expected = {}
+    for a in world.actions:
+        payout, child = a["type"] == "referral", a["referral_marker"]
+        flags = (a["type"] not in ("action", "referral") or a["action_type"] not in ("booking", "lead")
+                 or a["action_state"] not in ("paid", "processing", "cancelled"),
+                 a["marker"] not in markers, a["campaign_id"] is None, a["rate_usd"] is None or a["rate_usd"] <= 0,
+                 payout and child not in markers, payout and child == a["marker"],
+                 payout and child in markers and accounts.get(parent_of.get(markers[child])) != a["marker"])
+        if any(flags):
+            expected[a["internal_id"],] = (*flags, usd(a, "affiliate_commission"))
+    same(reports.ledger_issues(spark, world.folder), expected, 1)
+
+
+def test_order_backlog(spark, world):
+    rank = {"processing": 1, "paid": 2, "cancelled": 3}
+    versions, pending = defaultdict(list), defaultdict(dict)
+    for r in world.log:
+        campaign = r["campaign_id"]
+        versions[r["id"]].append(((r["updated_at"], rank.get(r["action_state"], 0), r["booked_at"], r["marker"],
+                                   -1 if campaign is None else campaign), r))
+    for a in world.actions:
+        if a["type"] == "action" and a["action_type"] == "booking":
+            pending[a["id"]][a["internal_id"]] = usd(a, "affiliate_commission") or 0
+    expected = defaultdict(lambda: [0, 0, 0, Decimal(0)])
+    for order, rows in versions.items():
+        rows.sort(key=lambda v: v[0])
+        for m in MONTHS:
+            until = later(m, 1)
+            known = [r for key, r in rows if key[0] < dt.datetime(until.year, until.month, 1)]
+            if known and known[-1]["action_state"] == "processing":
+                end = until - dt.timedelta(1)
+                waited = (end - known[-1]["booked_at"].date()).days
+                row = expected[end, known[-1]["campaign_id"]]
+                for i, more in enumerate((1, waited > 30, waited > 90, sum(pending[order].values()))):
+                    row[i] += more
+    same(reports.order_backlog(spark, world.folder), expected, 2)
+
+
+def test_revenue_completeness(spark, world):
+    loaded = {}
+    for r in world.loads:
+        loaded[r["internal_id"]] = min(r["loaded_at"], loaded.get(r["internal_id"], r["loaded_at"]))
+    units = defaultdict(list)
+    for a in {a["internal_id"]: a for a in world.bookings()}.values():
+        if a["internal_id"] in loaded and a["booked_at"] < dt.datetime(2020, 12, 1):
+            m = month(a["booked_at"])
+            units[m].append((age(month(loaded[a["internal_id"]]), m) - 1, usd(a) or Decimal(0)))
+    as_of = dt.date(2020, 12, 1)
+    known = lambda m, j: sum((u for delay, u in units[m] if delay <= j), Decimal(0))
+    factor = {}
+    for j in range(1, 84):
+        months = [m for m in list(units) if later(m, j + 1) <= as_of]
+        below = sum(known(m, j) for m in months)
+        factor[j] = float(sum(known(m, j + 1) for m in months)) / float(below) if below else 1.0
+    expected = {}
+    for m in list(units):
+        n = age(as_of, m) - 1
+        rest = math.prod(factor[j] for j in factor if j >= n)
+        expected[m,] = (n, known(m, n), rest, float(known(m, n)) * rest, sum(u for _, u in units[m]))
+    same(reports.revenue_completeness(spark, world.folder), expected, 1)

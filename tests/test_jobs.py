@@ -138,3 +138,14 @@ def test_command_line_writes_report(spark):
     got = current_table(spark, table)
     expected = reports.menu_price_variation(spark, data_dir("sf0.001"), threshold=25)
     assert same_rows(got.select(*expected.columns), expected)
+
+
+def test_checked_ledger_split(spark):
+    tables = data_dir("odd")
+    quarantine, clean = name("quarantine"), name("ledger")
+    jobs.write_checked_ledger(spark, tables, quarantine, clean)
+    actions = Tables(spark, tables).actions.distinct()
+    flagged = reports.ledger_issues(spark, tables).select("internal_id")
+    assert 0 < flagged.count() < actions.count()
+    assert same_rows(current_table(spark, quarantine).select("internal_id"), flagged)
+    assert same_rows(current_table(spark, clean), actions.join(flagged, "internal_id", "left_anti").select(*actions.columns))
