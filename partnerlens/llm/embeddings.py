@@ -6,15 +6,22 @@ many projections.  Around each query vector stands a window in every order, and
 vector that falls into at least ``needed`` windows is checked by its exact cosine.
 ``needed`` is set from the binomial distribution so that a pair right at the limit
 is missed less often than ``miss``.
+
+A label with many vectors is first cut by its sorted projections, one after the other:
+each is cut in the middle, and a window's width beyond the cut both sides hold the same
+vectors.  Near pairs so stay together on one side, while vectors that lie far apart end
+up in different pieces and are never compared.  A pair right at the limit is missed at a
+cut once in about two thousand times, a nearer one less often.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import comb, erf, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens.llm.common import read_table, saved, split_large_groups
@@ -25,6 +32,8 @@ PROJECTIONS = 24
 # Half a window's width, in standard deviations of a pair right at the limit.
 HALF_WINDOW = 2.5
 MISS = 1e-6
+# The windows at the cuts are wider, as a pair that is parted there is lost.
+CUT_WINDOW = 3.5
 # Vectors of a label in one part; a task compares two parts at most.
 LARGEST_PART = 2000
 SEED = 7
@@ -41,14 +50,59 @@ def needed_collisions(projections: int = PROJECTIONS, half_window: float = HALF_
     return projections
 
 
+def directions(size: int) -> np.ndarray:
+    """Random unit vectors, one per column."""
+    found = np.random.default_rng(SEED).standard_normal((size, PROJECTIONS))
+    return found / np.linalg.norm(found, axis=0)
+
+
+def pieces_of_labels(rows: DataFrame, min_cosine: float = MIN_COSINE, largest: int = LARGEST_PART) -> DataFrame:
+    """``rows`` (vec_id, label, size, unit) with the piece of their label, ``path``.
+
+    A vector within a window beyond a cut is in both pieces, and a guest in one of them:
+    ``guest`` has a bit for each cut at which it is.  A pair of guests of the same cut is
+    whole in the other piece too and counts there.
+    """
+    def projected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            projections = [(v @ directions(len(v))).astype(np.float32) for v in batch.pop("unit")]
+            yield batch.assign(projections=projections)
+
+    kinds = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("vec_id", "label", "size")]
+    sizes = saved(rows.groupBy("label", "size").count().where(F.col("count") > largest))
+    if sizes.isEmpty():
+        return rows.withColumn("path", F.lit(0).cast("long")).withColumn("guest", F.lit(0).cast("long"))
+    large = saved(rows.join(sizes.select("label", "size"), ["label", "size"], "left_semi").select("vec_id", "label", "size", "unit")
+                  .mapInPandas(projected, ", ".join([*kinds, "projections array<float>"])))
+    # a piece has about 0.65 of the vectors of what it was cut from
+    cuts = F.least(F.lit(PROJECTIONS), F.ceil(F.log(F.first("count") / largest) / -np.log(0.65))).cast("int")
+    middles = saved(large.join(sizes, ["label", "size"]).groupBy("label", "size").agg(
+        cuts.alias("cuts"), F.array(*[F.percentile_approx(F.col("projections")[i], 0.5, 1000)
+                                      for i in range(PROJECTIONS)]).alias("middles")))
+    window = CUT_WINDOW * sqrt(2 - 2 * min_cosine) / F.sqrt(F.col("size"))
+    long = lambda x: F.lit(x).cast("long")
+    whole = F.array(F.struct(long(0).alias("path"), long(0).alias("guest")))
+
+    def cut(pieces: Column, i: Column) -> Column:
+        value, middle = F.get("projections", i), F.get("middles", i)
+        bit = F.when(value > middle, F.call_function("shiftleft", long(1), i)).otherwise(long(0))
+        upper = F.transform(pieces, lambda p: F.struct((2 * p["path"] + 1).alias("path"), p["guest"].alias("guest")))
+        lower = F.transform(pieces, lambda p: F.struct((2 * p["path"]).alias("path"), p["guest"].bitwiseOR(bit).alias("guest")))
+        return F.when(value <= middle, lower).when(value <= middle + window, F.concat(upper, lower)).otherwise(upper)
+
+    placed = large.join(middles, ["label", "size"]).select("vec_id", F.explode(F.aggregate(
+        F.sequence(F.lit(0), F.col("cuts") - 1), whole, cut)).alias("piece"))
+    zero = F.lit(0).cast("long")
+    return rows.join(placed.select("vec_id", "piece.path", "piece.guest"), "vec_id", "left").select(
+        *rows.columns, F.coalesce("path", zero).alias("path"), F.coalesce("guest", zero).alias("guest"))
+
+
 def near_vectors(queries: np.ndarray, others: np.ndarray, min_cosine: float,
                  needed: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of unit vectors that share enough windows and are near indeed."""
     size = queries.shape[1]
-    directions = np.random.default_rng(SEED).standard_normal((size, PROJECTIONS))
-    directions /= np.linalg.norm(directions, axis=0)
     half = HALF_WINDOW * sqrt(2 - 2 * min_cosine) / sqrt(size)
-    a, b = (queries @ directions).astype(np.float32), (others @ directions).astype(np.float32)
+    a, b = ((v @ directions(size)).astype(np.float32) for v in (queries, others))
     order = np.argsort(b[:, 0], kind="stable")
     b = np.ascontiguousarray(b[order].T)
     found = []
@@ -76,7 +130,9 @@ def _compare(piece: pd.DataFrame, min_cosine: float, needed: int) -> pd.DataFram
     one, two = np.flatnonzero(part == first), np.flatnonzero(part == second)
     a, b = near_vectors(vectors[one], vectors[two], min_cosine, needed)
     a, b = one[a], two[b]
-    a, b = a[ids[a] != ids[b]], b[ids[a] != ids[b]]
+    guest = piece["guest"].to_numpy()
+    own = (ids[a] != ids[b]) & (guest[a] & guest[b] == 0)
+    a, b = a[own], b[own]
     links = np.bincount(a, minlength=len(ids))
     if first != second:
         links += np.bincount(b, minlength=len(ids))
@@ -101,8 +157,9 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
             .select("vec_id", "label", F.size("embedding").alias("size"),
                     F.transform("embedding", lambda x: x / F.col("length")).alias("unit"))
             .dropDuplicates(["vec_id"]))
-    pieces = split_large_groups(rows, ["label", "size"], "vec_id", LARGEST_PART)
-    keys, needed = ["label", "size", "part_a", "part_b"], needed_collisions()
+    # what the cuts leave too large, such as very many equal vectors, is compared part by part
+    pieces = split_large_groups(pieces_of_labels(saved(rows), min_cosine), ["label", "size", "path"], "vec_id", LARGEST_PART)
+    keys, needed = ["label", "size", "path", "part_a", "part_b"], needed_collisions()
     kind = vectors.schema["vec_id"].dataType.simpleString()
     found = saved(pieces.repartition(*keys).groupBy(*keys).applyInPandas(
         lambda piece: _compare(piece, min_cosine, needed), f"vec_id {kind}, links long, least {kind}"))

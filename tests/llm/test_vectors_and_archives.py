@@ -24,6 +24,29 @@ def test_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(200, 204))
 
 
+def test_large_labels_are_cut_between_far_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LARGEST_PART", 100)
+    monkeypatch.setattr(embeddings.pieces_of_labels, "__defaults__", (embeddings.MIN_COSINE, 100))
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((1500, 64))
+    vectors = np.float32(np.concatenate([base, base[:500] + rng.standard_normal((500, 64)) * 0.12]))
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>, label int")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    near = np.argwhere(np.triu(unit @ unit.T >= 0.98, 1))
+    got = {r.vec_id: r for r in embeddings.near_duplicates(frame).collect()}
+    assert len(got) == len(vectors) and len(near) > 200
+    assert sum(r.n_links for r in got.values()) >= 2 * 0.99 * len(near)
+    assert all(got[i].n_links <= n for i, n in enumerate(np.bincount(near.ravel(), minlength=len(vectors))))
+    together = sum(got[a].component_id == got[b].component_id for a, b in near.tolist())
+    assert together >= 0.99 * len(near)
+    rows = spark.createDataFrame([(i, 0, 64, v.tolist()) for i, v in enumerate(unit)],
+                                 "vec_id long, label int, size int, unit array<double>")
+    pieces = [r["count"] for r in embeddings.pieces_of_labels(rows).groupBy("path").count().collect()]
+    # of all pairs only some share a piece
+    assert sum(n * n for n in pieces) < 0.35 * len(vectors) ** 2
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     big = "<p>é</p>" * 300
     pages = [(1, "http://a.example", big), (2, None, big), (3, "http://c.example", "small"), (4, "", "small"),
