@@ -28,10 +28,10 @@ LABELLED_PER_DOMAIN = 3000
 MIN_DOCUMENTS = 5
 # As many documents like the average are added to those of each domain.
 SHRINKAGE = 10.0
-# A feature marks a domain that has it at least so many times as often as all do, and
-# so many standard deviations more often than chance would give.  Common words, which
+# A feature marks a domain that has it at least so many times as often as the others do,
+# and so many standard deviations more often than chance would give.  Common words, which
 # tell languages apart rather than domains, mark none.
-MIN_RATIO = 2.0
+MIN_RATIO = 4.0
 MIN_DEVIATIONS = 5.0
 # What stands for the log share of a domain that is never predicted.
 NEVER = -1e6
@@ -79,9 +79,11 @@ def fit_domains(docs: DataFrame, domains: DataFrame, names: list[str],
     usual = F.col("n") / max(1, sum(seen.values()))
     rate = [(F.col(f"n{i}") + SHRINKAGE * usual) / (seen.get(d, 0) + SHRINKAGE) for i, d in enumerate(names)]
     due = [seen.get(d, 0) * usual for d in names]
+    # measured against the others, as a domain may hold half of the sample itself
+    often = [F.col(f"n{i}") * (sum(seen.values()) - seen.get(d, 0))
+             >= MIN_RATIO * (F.col("n") - F.col(f"n{i}")) * seen.get(d, 0) for i, d in enumerate(names)]
     deviations = F.greatest(*[
-        F.when(F.col(f"n{i}") >= MIN_RATIO * e, (F.col(f"n{i}") - e) / F.sqrt(F.greatest(e, F.lit(1e-9))))
-        for i, e in enumerate(due)])
+        F.when(often[i], (F.col(f"n{i}") - e) / F.sqrt(F.greatest(e, F.lit(1e-9)))) for i, e in enumerate(due)])
     table = saved(counts.select("feature", deviations.alias("deviations"),
                                 F.array(*[F.log(r) - F.log(1 - r) for r in rate]).alias("weights"),
                                 *[F.log(1 - r).alias(f"without{i}") for i, r in enumerate(rate)])

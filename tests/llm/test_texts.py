@@ -66,6 +66,16 @@ def test_ordinary_sentences_stay(spark):
     assert kept.split("\n") == [lines[0], lines[1], lines[3]]
 
 
+def test_domains_of_equal_size_are_told_apart(spark):
+    # every second text has a word of its own domain; made up for the test
+    texts = [(i, f"the old house number {i % 13} " + ("vileword" if i % 2 else "garden")) for i in range(400)]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    labels = docs.selectExpr("doc_id", "if(doc_id % 2 = 1, 'toxic', 'clean') AS domain")
+    weights, priors = mixing.fit_domains(docs, labels, ["clean", "toxic"])
+    p = {r.doc_id: r.p for r in mixing.posteriors(docs, weights, priors).collect()}
+    assert all((p[i][1] > 0.9) == (i % 2 == 1) for i, _ in texts)
+
+
 def test_mixing_reports_targets_out_of_reach(spark):
     soft = spark.createDataFrame([(100.0, [1.0, 0.0])] * 9 + [(100.0, [0.0, 1.0])], "tokens double, p array<double>")
     rate, shares = mixing.fit_rates(soft, [0.95, 0.05])
