@@ -158,7 +158,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                     F.transform("embedding", lambda x: x / F.col("length")).alias("unit"))
             .dropDuplicates(["vec_id"]))
     # what the cuts leave too large, such as very many equal vectors, is compared part by part
-    pieces = split_large_groups(pieces_of_labels(saved(rows), min_cosine), ["label", "size", "path"], "vec_id", LARGEST_PART)
+    pieces = split_large_groups(pieces_of_labels(saved(rows), min_cosine, LARGEST_PART), ["label", "size", "path"], "vec_id", LARGEST_PART)
     keys, needed = ["label", "size", "path", "part_a", "part_b"], needed_collisions()
     kind = vectors.schema["vec_id"].dataType.simpleString()
     found = saved(pieces.repartition(*keys).groupBy(*keys).applyInPandas(

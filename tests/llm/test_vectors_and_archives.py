@@ -26,7 +26,6 @@ def test_links_equal_brute_force(spark):
 
 def test_large_labels_are_cut_between_far_vectors(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "LARGEST_PART", 100)
-    monkeypatch.setattr(embeddings.pieces_of_labels, "__defaults__", (embeddings.MIN_COSINE, 100))
     rng = np.random.default_rng(3)
     base = rng.standard_normal((1500, 64))
     vectors = np.float32(np.concatenate([base, base[:500] + rng.standard_normal((500, 64)) * 0.12]))
@@ -42,7 +41,7 @@ def test_large_labels_are_cut_between_far_vectors(spark, monkeypatch):
     assert together >= 0.99 * len(near)
     rows = spark.createDataFrame([(i, 0, 64, v.tolist()) for i, v in enumerate(unit)],
                                  "vec_id long, label int, size int, unit array<double>")
-    pieces = [r["count"] for r in embeddings.pieces_of_labels(rows).groupBy("path").count().collect()]
+    pieces = [r["count"] for r in embeddings.pieces_of_labels(rows, largest=100).groupBy("path").count().collect()]
     # of all pairs only some share a piece
     assert sum(n * n for n in pieces) < 0.35 * len(vectors) ** 2
 
