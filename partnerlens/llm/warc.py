@@ -1,11 +1,12 @@
 """Writing pages as WARC archives, and reading them back.
 
-Pages are cut into shards by ranges of their id and sorted within.  A task writes
-the shards it gets one record at a time, so no more than one page is in memory, and
-starts a new file when the compressed size reaches a limit.  A shard's files hold the
-same bytes on every run.  They are written under a temporary name and renamed when
-whole, so a task that is lost and run again replaces files with equal ones.  A
-manifest lists what was committed.
+Pages are sorted by id and cut into shards of equal row counts, however the ids lie.
+A task writes the shards it gets one record at a time, so no more than one page is in
+memory, and starts a new file when the compressed size reaches a limit.  A shard's
+files hold the same bytes on every run.  They are written under a temporary name and
+renamed when whole, so a task that is lost and run again replaces files with equal
+ones.  A manifest beside the archives lists what was committed.  Readers open the files
+it names and no others, and fail if one is missing or incomplete.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ import uuid
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens.llm.common import read_table, saved
@@ -28,10 +31,17 @@ from partnerlens.session import fresh_checkpoint_path
 # Payloads of at least so many bytes are stored once.
 MIN_SHARED_BYTES = 1000
 PAGES_PER_SHARD = 500
+# Very large tables get larger shards instead of more, as every task holds the ids
+# at which shards begin.
+MOST_SHARDS = 100_000
 # Compressed bytes at which a file is closed.
 FILE_BYTES = 64 << 20
 # A fixed date keeps the archives the same from run to run.
 DATE = "1970-01-01T00:00:00Z"
+MANIFEST = "manifest.parquet"
+# Bytes of pages handed on at once by the reader.
+BATCH_BYTES = 16 << 20
+MANIFEST_COLUMNS = "file string, records long, bytes long"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -56,9 +66,9 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 5, mtime=0)
 
 
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and the block of each record of an archive."""
-    with gzip.open(io.BytesIO(archive)) as file:
+def records(archive: io.IOBase) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers and the block of each record of an open archive, one at a time."""
+    with gzip.open(archive) as file:
         while line := file.readline():
             if not line.startswith(b"WARC/"):
                 raise ValueError("a record must start with its version")
@@ -95,27 +105,62 @@ class _Shard:
         return self.name.rpartition("/")[2], self.count, self.size
 
 
+def shard_of(pages: DataFrame, pages_per_shard: int) -> Column:
+    """The shard of a row with ``page_id`` and ``digest``, from exact ranks of the ids.
+
+    Rows that repeat an id share a shard.  Rows without an id have no place in the order
+    and are spread over the first shards by their digest.
+    """
+    total, named = pages.agg(F.count("*"), F.count("page_id")).first()
+    size = max(pages_per_shard, -(-total // MOST_SHARDS))
+    ordered = saved(pages.where(F.col("page_id").isNotNull()).select("page_id").sort("page_id"))
+    # a row's number is its partition's, shifted by 33 bits, and its place in there
+    place = F.monotonically_increasing_id()
+    placed = ordered.select("page_id", F.shiftright(place, 33).alias("partition"),
+                            place.bitwiseAND((1 << 33) - 1).alias("place"))
+    counts = {r.partition: r["count"] for r in placed.groupBy("partition").count().collect()}
+    before, starts = 0, []
+    for partition in sorted(counts):
+        starts.append((partition, before))
+        before += counts[partition]
+    offsets = pages.sparkSession.createDataFrame(starts, "partition long, before long")
+    first = (placed.join(F.broadcast(offsets), "partition")
+             .where((F.col("before") + F.col("place")) % size == 0).select("page_id"))
+    cuts = np.sort(np.array([r.page_id for r in first.collect()], dtype=np.int64))[1:]
+    unnamed = -(-(total - named) // size)
+
+    @F.pandas_udf("long")
+    def ranged(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy(dtype=np.int64), side="right") + unnamed)
+
+    return F.when(F.col("page_id").isNull(), F.pmod(F.xxhash64("digest"), F.lit(max(1, unnamed)))).otherwise(
+        ranged(F.coalesce("page_id", F.lit(0)).cast("long")))
+
+
 def write_archives(pages: DataFrame, path: str, pages_per_shard: int = PAGES_PER_SHARD,
                    file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write (page_id, url, html) to ``path`` and return the manifest (file, records, bytes).
+    """Write (page_id, url, html) to the folder ``path`` and return its manifest (file, records, bytes).
+
+    A folder that already has a manifest is left alone and raises an error.
 
     Of equal payloads of at least ``MIN_SHARED_BYTES``, the page with the largest id
     holds the payload and the others refer to it.  A NULL html is an empty payload.
     Rows that repeat an id are written as often.  Pages without an id come first.
+    An empty table gives an empty manifest.
     """
+    store, folder = fs.FileSystem.from_uri(path)
+    if store.get_file_info(f"{folder}/{MANIFEST}").type != fs.FileType.NotFound:
+        raise FileExistsError(f"{path} already holds archives")
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     keys = rows.where(F.octet_length("payload") >= MIN_SHARED_BYTES).select("page_id", "digest")
     shared = keys.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1")
     again = keys.join(shared, "digest").where("page_id < holder").dropDuplicates(["page_id", "digest"])
-    first, last, count = rows.agg(F.min("page_id"), F.max("page_id"), F.count("page_id")).first()
-    width = max(1, ((last or 0) - (first or 0) + 1) * pages_per_shard // max(1, count))
     # references travel as rows of their own and meet their page in the sorted shard,
     # so the payloads are shuffled once
     both = rows.select("page_id", "digest", F.lit(None).cast("long").alias("holder"), "url", "payload").unionByName(
         again.select("page_id", "digest", F.col("holder").cast("long").alias("holder")), allowMissingColumns=True)
-    shard = F.coalesce(F.floor((F.col("page_id") - F.lit(first or 0)) / width), F.lit(0)).cast("long")
-    sorted_rows = both.withColumn("shard", shard).repartition("shard").sortWithinPartitions(
+    sorted_rows = both.withColumn("shard", shard_of(rows, pages_per_shard)).repartition("shard").sortWithinPartitions(
         "shard", "page_id", "digest", F.col("holder").desc_nulls_last(), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,32 +186,51 @@ def write_archives(pages: DataFrame, path: str, pages_per_shard: int = PAGES_PER
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*done)], names=["file", "records", "bytes"])
 
-    return saved(sorted_rows.mapInArrow(write, "file string, records long, bytes long"))
+    sorted_rows.mapInArrow(write, MANIFEST_COLUMNS).write.parquet(f"{path}/{MANIFEST}")
+    return read_manifest(pages.sparkSession, path)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """(file, records, bytes) of every archive committed to ``path``."""
+    return spark.read.schema(MANIFEST_COLUMNS).parquet(f"{path}/{MANIFEST}")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to, html) per record.
 
-    ``html`` is NULL for a record that refers to another page.
+    ``html`` is NULL for a record that refers to another page.  An archive that the
+    manifest lists and that is missing, or has another number of records, is an error.
     """
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        types = pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+            names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive in batch.column(0):
-                rows = []
-                for f, block in records(archive.as_py()):
+        store, folder = fs.FileSystem.from_uri(path)
+        for name, expected in ((n.as_py(), e.as_py()) for b in batches for n, e in zip(*b.columns)):
+            rows, size, count = [], 0, 0
+            with store.open_input_stream(f"{folder}/{name}", compression=None) as archive:
+                for f, block in records(archive):
                     again = f["WARC-Type"] == "revisit"
-                    page = None if f["X-Page-ID"] == "None" else int(f["X-Page-ID"])
-                    rows.append((page, int(f["X-Payload-Length"]), b32decode(f["WARC-Payload-Digest"][5:]).hex(),
-                                 f["WARC-Type"],
-                                 int(f["X-Refers-To-Page"]) if again else None, None if again
-                                 else block.partition(b"\r\n\r\n")[2].decode()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string(),
-                                                                pa.int64(), pa.string()))],
-                    names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    return files.select("content").mapInArrow(
+                    rows.append((None if f["X-Page-ID"] == "None" else int(f["X-Page-ID"]), int(f["X-Payload-Length"]),
+                                 b32decode(f["WARC-Payload-Digest"][5:]).hex(), f["WARC-Type"],
+                                 int(f["X-Refers-To-Page"]) if again else None,
+                                 None if again else block.partition(b"\r\n\r\n")[2].decode()))
+                    size, count = size + len(block), count + 1
+                    if size >= BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+            if count != expected:
+                raise ValueError(f"{name} holds {count} records instead of {expected}")
+            if rows:
+                yield batch_of(rows)
+
+    files = read_manifest(spark, path).select("file", "records")
+    # a number of its own keeps Spark from joining the few short rows into one task
+    tasks = max(1, min(files.count(), 8 * spark.sparkContext.defaultParallelism))
+    return files.repartition(tasks, "file").mapInArrow(
         parse, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
 
 
@@ -174,8 +238,5 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to archives in the shared folder, and read the records back."""
     path = fresh_checkpoint_path(spark, "warc")
     path = path if "://" in path or path.startswith("file:") else f"file://{path}"
-    manifest = write_archives(read_table(spark, folder, "pages"), path)
-    if manifest.isEmpty():
-        return spark.createDataFrame([], "page_id long, payload_bytes long, payload_digest string, "
-                                         "record_type string, refers_to long")
+    write_archives(read_table(spark, folder, "pages"), path)
     return read_archives(spark, path).drop("html")

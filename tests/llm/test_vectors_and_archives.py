@@ -3,6 +3,8 @@
 import hashlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from partnerlens.llm import embeddings, warc
 
@@ -61,3 +63,38 @@ def test_archives_give_back_every_page(spark, tmp_path):
         again = page in (1, 2)
         assert (got[page].record_type, got[page].refers_to) == (("revisit", 7) if again else ("response", None))
         assert again or got[page].html == (html or "")
+
+
+PAGES = "page_id long, url string, html string"
+
+
+def test_one_far_id_leaves_shards_even(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("if(id = 0, 1L << 60, id) AS page_id", "'u' AS url", "'short' AS html")
+    odd = spark.range(900).selectExpr("CAST(NULL AS long) AS page_id", "'u' AS url", "concat('page ', id) AS html")
+    path = f"file://{tmp_path}/archives"
+    sizes = [m.records for m in warc.write_archives(rows.union(odd), path, pages_per_shard=100).collect()]
+    assert sum(sizes) == 3900 and max(sizes) < 200 and sizes.count(100) >= 30
+    assert warc.read_archives(spark, path).agg(F.count_distinct("page_id")).first()[0] == 3000
+
+
+def test_missing_and_stray_archives(spark, tmp_path):
+    path = f"file://{tmp_path}/archives"
+    # repeated rows, a payload of just the shared size and one below it, and a column named as a result
+    rows = [(1, "u", "x" * 1000), (2, "u", "x" * 1000), (2, "u", "x" * 1000), (3, "u", "y" * 999), (4, "u", "y" * 999)]
+    frame = spark.createDataFrame([(*r, "z") for r in rows], f"{PAGES}, digest string")
+    files = [m.file for m in warc.write_archives(frame, path, pages_per_shard=2).collect()]
+    (tmp_path / "archives" / "pages-stray.warc.gz").write_bytes(b"left by a task that was lost")
+    got = sorted((r.page_id, r.record_type, r.refers_to) for r in warc.read_archives(spark, path).collect())
+    assert got == [(1, "revisit", 2), (2, "response", None), (2, "response", None), (3, "response", None),
+                   (4, "response", None)]
+    with pytest.raises(FileExistsError):
+        warc.write_archives(frame, path)
+    (tmp_path / "archives" / files[0]).rename(tmp_path / "elsewhere")
+    with pytest.raises(Exception, match=files[0]):
+        warc.read_archives(spark, path).collect()
+
+
+def test_no_pages_give_no_archives(spark, tmp_path):
+    path = f"file://{tmp_path}/archives"
+    assert warc.write_archives(spark.createDataFrame([], PAGES), path).count() == 0
+    assert warc.read_archives(spark, path).count() == 0
