@@ -1,68 +1,188 @@
 """Stupid-backoff language-model scores from the corpus's own counts.
 
-The corpus is split into folds, and a document is scored with the counts of the
-other folds, so no text vouches for itself.  The score of a word after another is
+The documents are split into folds, and a document is scored with the counts of the
+other folds, so no text vouches for itself.  The score of a word after others is
 
-    count(v w) / count(v)        if the pair was seen, else
-    0.4 * count(w) / count(all)
+    count(others word) / count(others)                  if that n-gram was seen, else
+    0.4 * the score after one word less
 
-Its logarithm is a term of the word plus, for a pair that was seen, a term of the
-pair.  Count tables are partitioned by n-gram hash, joined to the n-grams of all
-documents and summed per document.
+down to the word's share of all words.  Each document's n-grams are hashed to 64 bits.
+Batches of documents send each of their distinct n-grams once, with its count, to the
+count table's shards, which are ranges of the hash.  A shard adds the counts up and
+answers every batch, where the documents' scores are summed.  A word or n-gram that
+fills the corpus is therefore one row a batch, and never gathers its occurrences.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partnerlens.llm.common import read_table, saved, words_of
 
 BACKOFF = 0.4
 FOLDS = 2
+# Words in the longest n-gram.
+ORDER = 3
+# Words at which a batch of documents is closed; a longer document is a batch alone.
+BATCH_WORDS = 1_000_000
+# N-grams that a shard of the count table is sized for.
+SHARD_GRAMS = 4_000_000
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _elsewhere(folds: int) -> list[Column]:
-    """Counts of a group's rows per fold, each without that fold's own."""
-    return [F.count_if(F.col("fold") != i).alias(f"n{i}") for i in range(folds)]
+def packed(values: np.ndarray) -> bytes:
+    """Compressed integers, lowest bytes first, so that the high zeros lie together."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
-def _own(folds: int, name: str) -> Column:
-    """The count that a row's fold may use."""
-    return F.element_at(F.array(*[F.col(f"{name}{i}") for i in range(folds)]), F.col("fold") + 1)
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
-def scored(docs: DataFrame, folds: int = FOLDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_words, score): the mean log score per word of every document.
+def grams(words: np.ndarray, sizes: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(first words' places, hashes) of the n-grams of each length up to ``order``.
 
-    A word that no other fold has counts as seen once.  NULL and blank texts have no
-    words and a NULL score.  Rows that repeat an id are scored as one text.
+    ``words`` holds the word hashes of texts one after another, ``sizes`` their lengths.
     """
-    fold = F.pmod(F.xxhash64(docs[id_column], F.lit("fold")), F.lit(folds)).cast("int")
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
+    found, keys = [(np.arange(len(words)), words)], words
+    for n in range(2, order + 1):
+        keys = keys[:max(0, len(words) - n + 1)]
+        keys = (keys ^ (keys >> np.uint64(32))) * MULTIPLIER + words[n - 1:]
+        inside = np.flatnonzero(left[:len(keys)] >= n)
+        found.append((inside, keys[inside]))
+    return found
+
+
+def log_scores(sizes: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]], total: int) -> np.ndarray:
+    """The log score of every word, from the places and counts of the n-grams of each length."""
+    shorter = counts[0][1]
+    scores = np.log(np.maximum(shorter, 1) / max(total, 1))
+    for n, (places, seen) in enumerate(counts[1:], 2):
+        last = places + n - 1
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scores[last] = np.where(seen > 0, np.log(seen / shorter[places]), scores[last] + np.log(BACKOFF))
+        shorter = np.zeros(len(scores), dtype=np.int64)
+        shorter[places] = seen
+    return scores
+
+
+def batched(docs: DataFrame, folds: int, id_column: str, text: str) -> DataFrame:
+    """(batch, fold, ids, sizes, n, vocabulary, words): documents of one fold, their words numbered."""
     hashes = F.transform(words_of(docs[text]), lambda w: F.xxhash64(w))
-    rows = docs.select(docs[id_column].alias("doc_id"), fold.alias("fold"), hashes.alias("words"))
-    n = F.size("words")
-    words = rows.select("doc_id", "fold", F.explode("words").alias("w"))
-    singles = saved(words.groupBy("w").agg(*_elsewhere(folds)))
-    total = singles.agg(*[F.sum(f"n{i}").alias(f"t{i}") for i in range(folds)])
-    pairs = rows.where(n > 1).select("doc_id", "fold", F.explode(F.arrays_zip(
-        F.slice("words", F.lit(1), n - 1).alias("v"), F.slice("words", F.lit(2), n - 1).alias("w"))).alias("p")) \
-        .select("doc_id", "fold", "p.v", "p.w")
-    seen = pairs.groupBy("v", "w").agg(*_elsewhere(folds))
-    # only pairs that two folds have can help a document
-    seen = seen.where(F.least(*[F.col(f"n{i}") for i in range(folds)]) > 0)
-    name = lambda df, key, new: df.select(F.col("w").alias(key), *[F.col(f"n{i}").alias(f"{new}{i}") for i in range(folds)])
-    at_least_one = lambda c: F.greatest(c, F.lit(1))
-    alone = [F.log(BACKOFF * at_least_one(F.col(f"b{i}")) / at_least_one(F.col(f"t{i}"))) for i in range(folds)]
-    gains = (seen.join(name(singles, "v", "a"), "v").join(name(singles, "w", "b"), "w").crossJoin(F.broadcast(total))
-             .select("v", "w", *[(F.log(F.col(f"n{i}") / F.col(f"a{i}")) - alone[i]).alias(f"g{i}") for i in range(folds)]))
-    by_pair = pairs.join(gains, ["v", "w"]).groupBy("doc_id").agg(F.sum(_own(folds, "g")).alias("part"))
-    terms = name(singles, "w", "b").crossJoin(F.broadcast(total)).select("w", *[alone[i].alias(f"s{i}") for i in range(folds)])
-    by_word = words.join(terms, "w").groupBy("doc_id").agg(F.sum(_own(folds, "s")).alias("part"))
-    sums = by_pair.unionAll(by_word).groupBy("doc_id").agg(F.sum("part").alias("sum"))
-    sizes = rows.groupBy("doc_id").agg(F.sum(n).cast("long").alias("n_words"))
-    return (sizes.join(sums, sizes["doc_id"].eqNullSafe(sums["doc_id"]), "left")
-            .select(sizes["doc_id"], "n_words", (F.col("sum") / F.col("n_words")).alias("score")))
+    fold = F.pmod(F.xxhash64(docs[id_column], F.lit("fold")), F.lit(folds)).cast("int")
+    rows = docs.select(fold.alias("fold"), docs[id_column].alias("id"), hashes.alias("words"))
+
+    def row(fold: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        words = np.concatenate([p.column(2).flatten().to_numpy() for p in parts]).view(np.uint64)
+        sizes = np.concatenate([np.diff(p.column(2).offsets.to_numpy()) for p in parts])
+        ids = pa.concat_arrays([p.column(1) for p in parts])
+        vocabulary, places, counts = np.unique(words, return_inverse=True, return_counts=True)
+        by_count = np.argsort(-counts)
+        number = np.empty(len(counts), dtype=np.uint32)
+        number[by_count] = np.arange(len(counts), dtype=np.uint32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([fold], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+             pa.array([sizes.tolist()], pa.list_(pa.int32())), pa.array([len(words)], pa.int64()),
+             pa.array([packed(vocabulary[by_count])], pa.binary()), pa.array([packed(number[places])], pa.binary())],
+            names=["fold", "ids", "sizes", "n", "vocabulary", "words"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = {i: ([], 0) for i in range(folds)}
+        for batch in batches:
+            for i in range(folds):
+                part = batch.filter(pa.array(batch.column(0).to_numpy() == i))
+                parts, n = waiting[i]
+                start, ends = 0, np.cumsum(np.diff(part.column(2).offsets.to_numpy()))
+                while start < len(ends):
+                    before = ends[start - 1] if start else 0
+                    stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_WORDS - n, side="right")))
+                    parts, n = parts + [part.slice(start, stop - start)], n + int(ends[stop - 1] - before)
+                    start = stop
+                    if n >= BATCH_WORDS or start < len(ends):
+                        yield row(i, parts)
+                        parts, n = [], 0
+                waiting[i] = parts, n
+        for i, (parts, _) in waiting.items():
+            if parts:
+                yield row(i, parts)
+
+    schema = T.StructType([
+        T.StructField("fold", T.IntegerType()), T.StructField("ids", T.ArrayType(docs.schema[id_column].dataType)),
+        T.StructField("sizes", T.ArrayType(T.IntegerType())), T.StructField("n", T.LongType()),
+        T.StructField("vocabulary", T.BinaryType()), T.StructField("words", T.BinaryType())])
+    return saved(rows.mapInArrow(gather, schema).withColumn("batch", F.monotonically_increasing_id()))
+
+
+def scored(docs: DataFrame, folds: int = FOLDS, order: int = ORDER, id_column: str = "doc_id",
+           text: str = "text") -> DataFrame:
+    """(doc_id, n_words, score): the mean log score per word of every row of ``docs``.
+
+    A word that no other fold has counts as seen once.  NULL and blank texts have no
+    words and a NULL score.  Rows that repeat an id are scored one by one, with the counts
+    of the folds that the id is not in.  An empty table gives no rows.
+    """
+    batches = batched(docs, folds, id_column, text)
+    totals = {r.fold: r.n for r in batches.groupBy("fold").agg(F.sum("n").alias("n")).collect()}
+    shards = 1 + sum(totals.values()) * order // SHARD_GRAMS
+    # the first hash of every shard but the first
+    starts = np.array([(i << 64) // shards for i in range(1, shards)], dtype=np.uint64)
+
+    def grams_of(row: object) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        sizes = np.asarray(row.sizes, dtype=np.int64)
+        return sizes, grams(unpacked(row.vocabulary, np.uint64)[unpacked(row.words, np.uint32)], sizes, order)
+
+    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                keys, counts = np.unique(np.concatenate([k for _, k in grams_of(row)[1]]), return_counts=True)
+                cuts = [0, *np.searchsorted(keys, starts), len(keys)]
+                yield pd.DataFrame([
+                    (i, row.batch, row.fold, packed(np.diff(keys[a:b], prepend=np.uint64(0))),
+                     packed(counts[a:b].astype(np.uint32))) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b],
+                    columns=["shard", "batch", "fold", "keys", "counts"])
+
+    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+        keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
+        known, places = np.unique(np.concatenate(keys), return_inverse=True)
+        places = np.split(places, np.cumsum([len(k) for k in keys])[:-1])
+        seen = np.zeros((folds, len(known)), dtype=np.int64)
+        for fold, at, counts in zip(asked["fold"], places, asked["counts"]):
+            seen[fold, at] += unpacked(counts, np.uint32)
+        elsewhere = seen.sum(axis=0) - seen
+        return pd.DataFrame({"batch": asked["batch"], "shard": asked["shard"],
+                             "seen": [packed(elsewhere[f, at]) for f, at in zip(asked["fold"], places)]})
+
+    def score(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = next(batch.itertuples())
+        sizes, found = grams_of(row)
+        sums = np.zeros(len(sizes))
+        if len(answers):
+            # shards are ranges, so their answers in order are those of the sorted n-grams
+            seen = np.concatenate([unpacked(s, np.int64) for s in answers.sort_values("shard")["seen"]])
+            places = np.unique(np.concatenate([k for _, k in found]), return_inverse=True)[1]
+            parts = np.split(seen[places], np.cumsum([len(k) for _, k in found])[:-1])
+            others = sum(n for fold, n in totals.items() if fold != row.fold)
+            words = log_scores(sizes, [(at, part) for (at, _), part in zip(found, parts)], others)
+            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), words, len(sizes))
+        return pd.DataFrame({"doc_id": pd.Series(list(row.ids), dtype=object), "n_words": sizes, "sum": sums})
+
+    asked = batches.select("batch", "fold", "sizes", "vocabulary", "words").mapInPandas(
+        ask, "shard long, batch long, fold int, keys binary, counts binary")
+    answers = asked.groupBy("shard").applyInPandas(answer, "batch long, shard long, seen binary")
+    schema = T.StructType([T.StructField("doc_id", docs.schema[id_column].dataType),
+                           T.StructField("n_words", T.LongType()), T.StructField("sum", T.DoubleType())])
+    sums = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(score, schema)
+    return sums.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

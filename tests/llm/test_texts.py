@@ -3,6 +3,7 @@
 import os
 import re
 import textwrap
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -207,10 +208,34 @@ def test_mix_ignores_a_domain_that_the_documents_no_longer_hold(spark):
     assert len(got) == 200 and all(r.kept and r.p[1] == 0 for r in got)
 
 
-def test_backoff_scores_handle_odd_rows(spark, docs):
-    got = {r.doc_id: r for r in backoff.scored(docs).collect()}
-    assert set(got) == {i for i, _ in TEXTS}
-    assert got[4].score is None and got[4].n_words == 0 and got[2].score < 0
+def test_backoff_scores_equal_brute_force(spark, docs, monkeypatch):
+    rng = np.random.default_rng(8)
+    # a few words, so that n-grams of all lengths repeat; a long text and small batches and shards
+    texts = [(100 + i, " ".join(f"w{j}" for j in rng.integers(0, 12, n))) for i, n in enumerate([30] * 40 + [3000])]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(texts, SCHEMA))
+    fold = {r.doc_id: r.fold for r in rows.selectExpr("doc_id", "pmod(xxhash64(doc_id, 'fold'), 2) AS fold").collect()}
+    monkeypatch.setattr(backoff, "BATCH_WORDS", 200)
+    monkeypatch.setattr(backoff, "SHARD_GRAMS", 1000)
+    seen = [Counter(), Counter()]
+    for i, text in TEXTS + texts:
+        w = words(text)
+        seen[1 - fold[i]].update(tuple(w[j:j + n]) for n in (1, 2, 3) for j in range(len(w) - n + 1))
+        seen[1 - fold[i]][()] += len(w)
+
+    def log_score(counts, gram):
+        if len(gram) == 1:
+            return np.log(max(counts[gram], 1) / counts[()])
+        return np.log(counts[gram] / counts[gram[:-1]]) if counts[gram] else np.log(0.4) + log_score(counts, gram[1:])
+
+    expected = []
+    for i, text in TEXTS + texts:
+        w = words(text)
+        scores = [log_score(seen[fold[i]], tuple(w[max(0, j - 2):j + 1])) for j in range(len(w))]
+        expected.append((str(i), len(w), pytest.approx(np.mean(scores)) if w else None))
+    got = [(str(r.doc_id), r.n_words, r.score) for r in backoff.scored(rows).collect()]
+    order = lambda r: r[:2]
+    assert sorted(got, key=order) == sorted(expected, key=order)
+    assert backoff.scored(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 def test_licences_come_from_the_nearest_directory(spark):
