@@ -3,22 +3,33 @@
 Roots and depths are found by pointer jumping: every unfinished account
 holds a pointer to an ancestor and the hop count to it; each round replaces
 the pointer by the pointer's own pointer, doubling the distance covered.  A
-chain of depth d finishes in about log2(d) rounds, each one equi-join.  An
-account whose walk covers more hops than there are accounts must have
-revisited one, so it lies on or leads into a referral cycle.
+chain of depth d takes about log2(d) rounds, each one equi-join.
 
-Each round's result is checkpointed to the cluster's shared checkpoint folder,
-which cuts the lineage and lets a lost executor recompute from the last round
-instead of from the start.
+To keep most rounds small, one account in ``WAYPOINT_EVERY`` is a waypoint.  All
+accounts jump only to the nearest waypoint or root above them, which takes few
+rounds however long the chains are.  Then the waypoints alone jump on to their
+roots, and every account takes over what its waypoint found.  A walk that takes
+more steps from waypoint to waypoint than there are must have revisited one, so it
+lies on or leads into a referral cycle.
+
+Each round's result is written to the cluster's shared checkpoint folder and read
+from there, which lets a lost executor recompute from the last round instead of from
+the start.  Spark plans the next round by the size of those files; after a plain
+checkpoint it would go on from an estimate that squares in every join, until planning
+alone takes minutes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens.functions.ledger import USD_TYPE, is_paid_booking, usd, usd_zero
-from partnerlens.session import checkpoint_root
+from partnerlens.session import fresh_checkpoint_path
+
+# Accounts per waypoint, and the steps after which a walk that met none goes on with the waypoints.
+WAYPOINT_EVERY = 32
+FURTHEST_WAYPOINT = 32 * WAYPOINT_EVERY
 
 
 def parent_links(users: DataFrame) -> DataFrame:
@@ -30,45 +41,64 @@ def parent_links(users: DataFrame) -> DataFrame:
                                  F.col("parent_id")).alias("parent")))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = fresh_checkpoint_path(df.sparkSession, "referral-tree")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _jumped(state: DataFrame, furthest: int) -> DataFrame:
+    """``state`` (id, anc, dist, steps, done) after jumps from pointer to pointer.
+
+    It ends when every pointer is done or has taken more than ``furthest`` steps.
+    """
+    active = ~F.col("done") & (F.col("steps") <= furthest)
+    while state.where(active).limit(1).count():  # steps double, so this ends
+        hop = state.select(F.col("id").alias("anc"), F.col("anc").alias("next_anc"),
+                           F.col("dist").alias("next_dist"), F.col("steps").alias("next_steps"),
+                           F.col("done").alias("next_done"))
+        # only unfinished accounts jump; finished ones (many may point at the
+        # same very large root) stay out of the join
+        jumped = (state.where(active).join(hop, "anc")
+                  .select("id", F.col("next_anc").alias("anc"),
+                          (F.col("dist") + F.col("next_dist")).alias("dist"),
+                          (F.col("steps") + F.col("next_steps")).alias("steps"),
+                          F.col("next_done").alias("done")))
+        state = _stored(state.where(~active).unionByName(jumped))
+    return state
+
+
 def referral_tree(users: DataFrame) -> DataFrame:
     """Per account: top referrer (root_id), depth and whether it is in a cycle.
 
     Roots have depth 0 and are their own root.  Accounts on or leading into a
     cycle get ``in_cycle`` true and NULL root and depth.
     """
-    spark = users.sparkSession
-    checkpoint_root(spark)
-    links = parent_links(users)
-    total = links.count()
-    # state: pointer ``anc`` at distance ``dist``; done when anc is a root
-    state = links.select("id", F.coalesce("parent", "id").alias("anc"),
-                         F.when(F.col("parent").isNull(), 0).otherwise(1)
-                         .cast("long").alias("dist"),
-                         F.col("parent").isNull().alias("done"))
+    links = _stored(parent_links(users))
     roots = links.where(F.col("parent").isNull()).select(F.col("id").alias("anc"),
                                                         F.lit(True).alias("_anc_is_root"))
-    state = (state.join(roots, "anc", "left")
-             .withColumn("done", F.col("done") | F.col("_anc_is_root").isNotNull())
-             .drop("_anc_is_root")).checkpoint()
-    while True:  # distances double, so every walk ends or outgrows ``total``
-        pending = state.where(~F.col("done") & (F.col("dist") <= total)).limit(1).count()
-        if pending == 0:
-            break
-        hop = state.select(F.col("id").alias("anc"), F.col("anc").alias("next_anc"),
-                           F.col("dist").alias("next_dist"), F.col("done").alias("next_done"))
-        active = ~F.col("done") & (F.col("dist") <= total)
-        # only unfinished accounts jump; finished ones (which all point at a
-        # root, possibly a very large one) stay out of the join
-        jumped = (state.where(active).join(hop, "anc", "left")
-                  .select("id", F.col("next_anc").alias("anc"),
-                          (F.col("dist") + F.col("next_dist")).alias("dist"),
-                          F.col("next_done").alias("done")))
-        state = state.where(~active).unionByName(jumped).checkpoint()
-    return state.select(
+
+    def started(state: DataFrame, stops: Column) -> DataFrame:
+        return _stored(state.join(roots, "anc", "left").select(
+            "id", "anc", "dist", F.lit(1).cast("long").alias("steps"),
+            (F.col("_anc_is_root").isNotNull() | stops).alias("done")))
+
+    waypoint = F.pmod(F.xxhash64("anc"), F.lit(WAYPOINT_EVERY)) == 0
+    near = _jumped(started(links.select(
+        "id", F.coalesce("parent", "id").alias("anc"),
+        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("dist")), waypoint),
+        FURTHEST_WAYPOINT)
+    # the accounts that pointers name now; their own pointers name such accounts too
+    named = near.select(F.col("anc").alias("id")).distinct()
+    far = started(near.join(named, "id", "left_semi"), F.lit(False))
+    far = _jumped(far, far.count())
+    found = far.select(F.col("id").alias("anc"), F.col("anc").alias("root"),
+                       F.col("dist").alias("further"), F.col("done").alias("ends"))
+    return near.join(found, "anc").select(
         "id",
-        F.when(F.col("done"), F.col("anc")).alias("root_id"),
-        F.when(F.col("done"), F.col("dist").cast("int")).alias("depth"),
-        (~F.col("done")).alias("in_cycle"))
+        F.when(F.col("ends"), F.col("root")).alias("root_id"),
+        F.when(F.col("ends"), (F.col("dist") + F.col("further")).cast("int")).alias("depth"),
+        (~F.col("ends")).alias("in_cycle"))
 
 
 def referral_subtree_revenue(users: DataFrame, affiliates: DataFrame,

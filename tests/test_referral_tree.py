@@ -43,6 +43,21 @@ def test_long_chain(spark):
     check(spark, [(1, None)] + [(i, i - 1) for i in range(2, 300)])
 
 
+def test_planning_does_not_grow_with_the_chain(spark, capsys):
+    users = spark.range(1, 3000).selectExpr("id", "nullif(id - 1, 0) AS parent_id")
+    tree = referral_tree(users)
+    assert tree.where("root_id = 1 AND depth = id - 1 AND NOT in_cycle").count() == 2999
+    capsys.readouterr()
+    tree.explain("cost")
+    # sizes that Spark expects; beyond exabytes they are printed as powers of ten
+    assert "sizeInBytes=" in (plan := capsys.readouterr().out) and "E+" not in plan
+
+
+def test_short_and_long_cycles(spark):
+    check(spark, [(1, 2), (2, 1), (3, 1), (4, 3), (5, None)]
+          + [(i, 10 + (i - 9) % 2000) for i in range(10, 2010)] + [(3000 + i, 10 + i) for i in range(5)])
+
+
 def test_whole_users_table(spark):
     tables = data_dir("sf0.001")
     rows = spark.read.parquet(f"{tables}/users.parquet").collect()
