@@ -238,6 +238,11 @@ def test_backoff_scores_equal_brute_force(spark, docs, monkeypatch):
     assert backoff.scored(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_backoff_shuffles_only_questions_and_answers(docs):
+    plan = backoff.scored(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code " * 50), ("c/y.py", "code"),
