@@ -13,6 +13,7 @@ gives.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import itertools
 import os
@@ -33,6 +34,8 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Parts of texts that a Python worker remembers, and as many again of those before.
 REMEMBERED = 200_000
+# Best segmentations that are returned for every text.
+N_BEST = 2
 # What a byte costs; dearer than any piece.
 BYTE_SCORE = -1e6
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -83,25 +86,27 @@ class Lattice:
         A backward A* search; the best scores from the start are its exact estimates.
         """
         first, last = int(self.first[i]), int(self.last[i])
-        queue = [(-self.best[last], last, 0.0, None)]
+        order = itertools.count()  # tells equal entries apart, so that no paths are compared
+        queue = [(-self.best[last], last, next(order), 0.0, None)]
         while queue:
-            _, at, after, path = heapq.heappop(queue)
+            _, at, _, after, path = heapq.heappop(queue)
             if at == first:
                 yield float(after), self._ids(i, path)
                 continue
             for edge in range(self.into[at], self.into[at + 1]):
                 start, score = self.source[edge], self.score[edge] + after
-                heapq.heappush(queue, (-(self.best[start] + score), start, score, (edge, path)))
+                heapq.heappush(queue, (-(self.best[start] + score), start, next(order), score, (edge, path)))
 
-    def second_best(self, rows: np.ndarray) -> np.ndarray:
-        """The score of the second best segmentation of some texts, -inf if there is one only.
+    def search(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the best segmentations of all texts the ids in a row and how many each has,
+        and the scores of the second best ones, -inf where there is one only.
 
         This is ``paths`` for many texts at once, up to the first complete path.  With exact
         estimates the search goes straight back along the best path, and what it leaves in
         its queue has exact scores too; the highest of these is the second best.
         """
-        second, after = np.full(len(rows), -np.inf), np.zeros(len(rows))
-        going, at = np.arange(len(rows)), self.last[rows]
+        second, after = np.full(len(self.last), -np.inf), np.zeros(len(self.last))
+        going, at, edges, rows = np.arange(len(self.last)), self.last, [], []
         while len(going):
             count = self.into[at + 1] - self.into[at]
             starts = np.cumsum(count) - count
@@ -112,11 +117,24 @@ class Lattice:
             best = best[np.searchsorted(best, starts)]
             total[best] = -np.inf
             second[going] = np.maximum(second[going], np.maximum.reduceat(total, starts))
-            after[going] += self.score[edge[best]]
-            at = self.source[edge[best]]
-            left = at != self.first[rows[going]]
+            chosen = edge[best]
+            edges.append(chosen)
+            rows.append(going)
+            after[going] += self.score[chosen]
+            at = self.source[chosen]
+            left = at != self.first[going]
             going, at = going[left], at[left]
-        return second
+        edges, rows = np.concatenate(edges), np.concatenate(rows)
+        order = np.argsort(self.source[edges])
+        edges, rows = edges[order], rows[order]
+        ids, sizes = self.piece[edges], np.ones(len(edges), np.int64)
+        unknown = np.flatnonzero(ids < 0)
+        if len(unknown):
+            spelled = [self.pieces.as_bytes(chr(c)) for c in self.codes[self.source[edges[unknown]] - rows[unknown]]]
+            sizes[unknown] = [len(b) for b in spelled]
+            ids = np.repeat(ids, sizes)
+            ids[ids < 0] = list(itertools.chain.from_iterable(spelled))
+        return ids.astype(np.int32), np.bincount(rows, sizes, len(self.last)).astype(np.int64), second
 
     def _ids(self, i: int, path: tuple | None) -> tuple[int, ...]:
         ids = []
@@ -215,34 +233,34 @@ class PieceLattice:
         """The ``n`` best segmentations of a text without plain spaces, best first."""
         return list(itertools.islice(Lattice(self, [part]).paths(0), n))
 
-    def _solved(self, parts: list[str]) -> Iterator[tuple[bytes, float, float, float, bool]]:
+    def _solved(self, parts: list[str]) -> Iterator[tuple[bytes, float, float, float, bool, bytes, float, float]]:
         """Ids, score, gap to the best other segmentation, the gap if negative, and round
-        trip of every part."""
+        trip of every part; ids and score of its best segmentation, and the gap from there to
+        the second best."""
         lattice, merged = Lattice(self, parts), self._merged_all(parts)
         flat = np.fromiter(itertools.chain.from_iterable(merged), np.int32)
         ends = np.cumsum([len(ids) for ids in merged])
         starts = np.append(0, ends[:-1])
         scores = np.add.reduceat(self.score[flat], starts)
-        other = lattice.best[lattice.last]
+        best = lattice.best[lattice.last]
+        top, sizes, second = lattice.search()
         # where merging gives the best segmentation, the second best is the other one
-        rows = np.flatnonzero(other <= scores)
-        other[rows] = lattice.second_best(rows)
-        gaps = scores - other
+        gaps = scores - np.where(best <= scores, second, best)
+        top, tops = top.tobytes(), (4 * np.cumsum(sizes)).tolist()
         # the names of all pieces in a row, and where those of each part end in it
         names = "".join(map(self.names.__getitem__, flat.tolist()))
         stops = np.cumsum(self.width[flat])[ends - 1].tolist()
         as_bytes = np.logical_or.reduceat(self.is_byte[flat], starts).tolist()
-        raw, at, start = flat.tobytes(), 0, 0
-        for part, ids, end, stop, odd, score, gap in zip(
-                parts, merged, ends.tolist(), stops, as_bytes, scores.tolist(), gaps.tolist()):
+        raw, at, start, first = flat.tobytes(), 0, 0, 0
+        for part, ids, end, stop, odd, score, gap, last, high, room in zip(
+                parts, merged, ends.tolist(), stops, as_bytes, scores.tolist(), gaps.tolist(), tops,
+                best.tolist(), (best - second).tolist()):
             same = self._joined(ids) == part if odd else names[start:stop] == part
-            yield raw[4 * at:4 * end], score, gap, min(gap, 0.0), same
-            at, start = end, stop
+            yield raw[4 * at:4 * end], score, gap, min(gap, 0.0), same, top[first:last], high, room
+            at, start, first = end, stop, last
 
-    def encode_all(self, texts: list[str]) -> list[tuple[bytes, float, float, bool]]:
-        """For every text its ids as 32-bit numbers, their score, by how much the best
-        other segmentation falls short of it (infinite if there is none, negative if that
-        has the higher score), and whether the ids decode to the text again."""
+    def _cut(self, texts: list[str]) -> list[tuple[list[str], list[tuple]]]:
+        """The parts of every text, and what ``_solved`` says about each."""
         cut = [self.parts.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:  # what is still in use comes back from the older half
             self.known, self.older = {}, self.known
@@ -255,14 +273,54 @@ class PieceLattice:
                     new.append(part)
         for at in range(0, len(new), 20_000):
             known.update(zip(new[at:at + 20_000], self._solved(new[at:at + 20_000])))
-        return [self._whole(map(known.__getitem__, parts)) for parts in cut]
+        return [(parts, [known[p] for p in parts]) for parts in cut]
+
+    def encode_all(self, texts: list[str]) -> list[tuple[bytes, float, float, bool]]:
+        """For every text its ids as 32-bit numbers, their score, by how much the best
+        other segmentation falls short of it (infinite if there is none, negative if that
+        has the higher score), and whether the ids decode to the text again."""
+        return [self._whole(solved) for _, solved in self._cut(texts)]
+
+    def encode_with_best(self, texts: list[str], n: int) -> list[tuple[tuple, list[tuple[float, bytes]]]]:
+        """What ``encode_all`` gives, and score and ids of the ``n`` best segmentations, best first.
+
+        The n best ones of a text differ only in the n - 1 parts whose second best
+        segmentation costs least, so the search for paths runs over those.
+        """
+        cut = self._cut(texts)
+        places = []
+        for parts, solved in cut:
+            costs = [s[7] for s in solved]
+            if n == 2 and costs:  # one place is found without sorting
+                places.append([costs.index(min(costs))])
+            else:
+                places.append(heapq.nsmallest(n - 1, range(len(parts)), key=costs.__getitem__))
+        open_parts = list({parts[i] for (parts, _), chosen in zip(cut, places) for i in chosen})
+        lattice = Lattice(self, open_parts) if open_parts else None
+        found = {part: list(itertools.islice(lattice.paths(i), n)) for i, part in enumerate(open_parts)}
+        return [(self._whole(solved), self._best(parts, solved, chosen, found, n))
+                for (parts, solved), chosen in zip(cut, places)]
+
+    @staticmethod
+    def _best(parts: list[str], solved: list[tuple], places: list[int], found: dict, n: int) -> list[tuple[float, bytes]]:
+        ways = [(0.0, ())]
+        for i in places:
+            options = found[parts[i]]
+            ways = heapq.nsmallest(n, [(loss + options[0][0] - score, (*changes, ids)) for loss, changes in ways
+                                       for score, ids in options], key=lambda way: way[0])
+        score, ids, best = sum(s[6] for s in solved), [s[5] for s in solved], []
+        for loss, changes in ways:
+            for i, change in zip(places, changes):
+                ids[i] = np.array(change, np.int32).tobytes()
+            best.append((score - loss, b"".join(ids)))
+        return best
 
     @staticmethod
     def _whole(solved: Iterable[tuple]) -> tuple[bytes, float, float, bool]:
         columns = list(zip(*solved))
         if not columns:
             return b"", 0.0, float("inf"), True
-        ids, scores, gaps, gains, same = columns
+        ids, scores, gaps, gains, same = columns[:5]
         # the best other segmentation changes every part that gains by it, or else the
         # one that loses least
         return b"".join(ids), sum(scores), sum(gains) or min(gaps), all(same)
@@ -284,12 +342,19 @@ def lattice(path: str) -> PieceLattice:
     return PieceLattice(Path(path).read_bytes())
 
 
-def encoded(docs: DataFrame, model: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_pieces, score, margin, round_trip, pieces) for every row.
+def _id_lists(ids: Iterable[bytes]) -> pa.ListArray:
+    arrays = [np.frombuffer(i, dtype=np.int32) for i in ids]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), np.concatenate(arrays))
+
+
+def encoded(docs: DataFrame, model: str, id_column: str = "doc_id", text: str = "text",
+            n_best: int = N_BEST) -> DataFrame:
+    """(doc_id, n_pieces, score, margin, round_trip, pieces, best) for every row.
 
     ``margin`` is by how much the best other segmentation falls short of ``score``,
     NULL if there is none and negative if it has the higher score.  ``round_trip``
-    says whether the pieces decode to the text again.
+    says whether the pieces decode to the text again.  ``best`` has the ``n_best``
+    segmentations with the highest scores, best first, or all if there are fewer.
     NULL and empty texts have no pieces.  The model file goes to the executors.
     """
     docs.sparkSession.sparkContext.addFile(model)
@@ -297,24 +362,32 @@ def encoded(docs: DataFrame, model: str, id_column: str = "doc_id", text: str =
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         solver = lattice(SparkFiles.get(name))
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
-                texts = [t or "" for t in rows.column(1).to_pylist()]
-                ids, scores, margins, same = zip(*solver.encode_all(texts))
-                arrays = [np.frombuffer(i, dtype=np.int32) for i in ids]
-                ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    rows.column(0), pa.array(np.diff(ends).astype(np.int64)), pa.array(scores, pa.float64()),
-                    pa.array([m if m < float("inf") else None for m in margins], pa.float64()),
-                    pa.array(same), pa.ListArray.from_arrays(ends, np.concatenate(arrays))],
-                    names=["doc_id", "n_pieces", "score", "margin", "round_trip", "pieces"])
+        gc.disable()  # nothing here forms cycles, and looking for them among all known parts takes long
+        try:
+            for batch in batches:
+                for at in range(0, len(batch), 256):
+                    yield solved(solver, batch.slice(at, 256))
+        finally:
+            gc.enable()
+
+    def solved(solver: PieceLattice, rows: pa.RecordBatch) -> pa.RecordBatch:
+        whole, best = zip(*solver.encode_with_best([t or "" for t in rows.column(1).to_pylist()], n_best))
+        ids, scores, margins, same = zip(*whole)
+        pieces, ways = _id_lists(ids), [way for ways in best for way in ways]
+        ends = np.cumsum([0, *map(len, best)]).astype(np.int32)
+        return pa.RecordBatch.from_arrays([
+            rows.column(0), pa.array(np.diff(pieces.offsets).astype(np.int64)), pa.array(scores, pa.float64()),
+            pa.array([m if m < float("inf") else None for m in margins], pa.float64()), pa.array(same), pieces,
+            pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+                [pa.array([s for s, _ in ways], pa.float64()), _id_lists(i for _, i in ways)], names=["score", "pieces"]))],
+            names=["doc_id", "n_pieces", "score", "margin", "round_trip", "pieces", "best"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text).mapInArrow(
-        each, f"doc_id {kind}, n_pieces long, score double, margin double, round_trip boolean, pieces array<int>")
+        each, f"doc_id {kind}, n_pieces long, score double, margin double, round_trip boolean, pieces array<int>, "
+              "best array<struct<score: double, pieces: array<int>>>")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids, score and margin of every document."""
+    """Piece ids, score, margin and best segmentations of every document."""
     return encoded(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))

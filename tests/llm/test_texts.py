@@ -158,6 +158,20 @@ def test_piece_ids_equal_the_library(docs):
     assert sorted(r.pieces for r in got) == sorted(library.encode(t or "") for _, t in TEXTS)
 
 
+def test_best_segmentations_of_whole_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    solver = pieces.lattice(path)
+    texts = ["the cat sat", "on\non on", "漢 🦊x", "a" * 2000, "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    for row in pieces.encoded(rows, path, n_best=4).collect():
+        text = texts[row.doc_id] or ""
+        # a search over the text as one piece of work, without cutting it into parts
+        expected = solver.nbest(pieces.SPACE + text.replace(" ", pieces.SPACE), 4) if text else [(0.0, ())]
+        assert [b.score for b in row.best] == [s for s, _ in expected]
+        assert len({tuple(b.pieces) for b in row.best}) == len(expected)
+        assert all(solver.decode(b.pieces) == text for b in row.best)
+
+
 def test_spliced_token_counts(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER)
     loaded = token_counts.tokenizer(path)
