@@ -196,6 +196,35 @@ def test_perplexity_tells_noise_from_trusted_text(spark):
     assert all(got[i] for i in range(60)) and not any(got[100 + i] for i in range(5))
 
 
+def test_all_trusted_text_makes_the_model(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    texts = {i: " ".join(f"w{j}" for j in rng.integers(0, 12 + i % 5, 25)) for i in range(60)} | {60: None, 61: "new"}
+    trusted = {i for i in texts if i % 3}
+    monkeypatch.setattr(backoff, "BATCH_WORDS", 200)
+    monkeypatch.setattr(backoff, "SHARD_GRAMS", 1000)
+
+    def counted(text):
+        w = [perplexity.START, *words(text), perplexity.END]
+        return w, Counter(tuple(w[j:j + n]) for n in (1, 2, 3) for j in range(len(w) - n + 1)) + Counter({(): len(w)})
+
+    model = sum((counted(texts[i])[1] for i in trusted), Counter())
+
+    def chance(seen, gram):
+        if len(gram) == 1:
+            return max(seen[gram] - 0.5, 0.5) / seen[()]
+        return (seen[gram] + perplexity.PRIOR * chance(seen, gram[1:])) / (seen[gram[:-1]] + perplexity.PRIOR)
+
+    expected = {}
+    for i, text in texts.items():
+        w, own = counted(text)
+        seen = model - own if i in trusted else model  # no text vouches for itself
+        logs = [np.log(chance(seen, tuple(w[max(0, j - 2):j + 1]))) for j in range(1, len(w))]
+        expected[i] = pytest.approx(np.exp(-np.mean(logs)))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i in trusted)) for i in texts], "doc_id long, quality int")
+    assert {r.doc_id: r.perplexity for r in perplexity.judged(docs, labels).collect()} == expected
+
+
 def test_limit_lies_within_trusted_text(spark):
     rng = np.random.default_rng(6)
     rows = [(i, " ".join(f"w{j}" for j in rng.integers(0, 60, 80)), "en") for i in range(60)]
