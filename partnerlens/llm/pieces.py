@@ -32,8 +32,8 @@ from partnerlens.llm.common import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-# Parts of texts that a Python worker remembers, and as many again of those before.
-REMEMBERED = 200_000
+# Parts of texts that a Python worker remembers before it starts afresh.
+REMEMBERED = 400_000
 # Best segmentations that are returned for every text.
 N_BEST = 2
 # What a byte costs; dearer than any piece.
@@ -145,6 +145,23 @@ class Lattice:
         return tuple(ids)
 
 
+class Runs:
+    """Many short runs of ids, held in one row."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+        self.ids, self.sizes, self.starts = ids, sizes, np.cumsum(sizes) - sizes
+
+    def plus(self, other: Runs) -> Runs:
+        return Runs(np.concatenate([self.ids, other.ids]), np.concatenate([self.sizes, other.sizes]))
+
+    def joined(self, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The chosen runs one after another, and the byte at which each starts and the last ends."""
+        sizes = self.sizes[chosen]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[chosen] - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self.ids[places].tobytes(), 4 * np.append(0, ends)
+
+
 class PieceLattice:
     """Segments texts with the pieces of a merge-rank model that falls back to bytes."""
 
@@ -168,8 +185,8 @@ class PieceLattice:
             self.parts = re.compile(r"(?s).+")
         else:
             self.parts = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        self.known: dict[str, tuple] = {}
-        self.older: dict[str, tuple] = {}
+        self.line_feed = len(library.encode("\n"))
+        self._forget()
 
     def _starts(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length, hashes of all that pieces begin with, and the piece that it is
@@ -223,63 +240,63 @@ class PieceLattice:
         return found
 
     def _merged_all(self, parts: list[str]) -> list[list[int]]:
-        """``merged`` for many parts.  The library does the common kind, a word with the
-        space before it, which it adds by itself."""
-        words = [p[1:] if p[0] == SPACE and p.count(SPACE) == 1 != len(p) else None for p in parts]
-        done = iter(self.library.encode([w for w in words if w is not None]))
-        return [self.merged(p) if w is None else next(done) for p, w in zip(parts, words)]
+        """``merged`` for many parts.  The library does the common kinds: a word with the
+        space before it, which it adds by itself, and one that begins a line, whose line
+        feed is cut off again."""
+        words = [p[1:] if p[0] == SPACE and p.count(SPACE) == 1 != len(p) else
+                 "\n" + p if SPACE not in p and "\n" not in p else None for p in parts]
+        done, skip = iter(self.library.encode([w for w in words if w is not None])), self.line_feed
+        return [self.merged(p) if w is None else next(done)[skip if w[0] == "\n" else 0:] for p, w in zip(parts, words)]
 
     def nbest(self, part: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a text without plain spaces, best first."""
         return list(itertools.islice(Lattice(self, [part]).paths(0), n))
 
-    def _solved(self, parts: list[str]) -> Iterator[tuple[bytes, float, float, float, bool, bytes, float, float]]:
-        """Ids, score, gap to the best other segmentation, the gap if negative, and round
-        trip of every part; ids and score of its best segmentation, and the gap from there to
-        the second best."""
+    def _forget(self) -> None:
+        """Start with no known parts.  ``known`` numbers them, and the rest is held by number."""
+        self.known: dict[str, int] = {}
+        self.merges = self.tops = Runs(np.zeros(0, np.int32), np.zeros(0, np.int64))
+        self.measures = np.zeros((5, 0))
+
+    def _learn(self, parts: list[str]) -> None:
+        """Keep for new parts the ids that merging gives and those of the best segmentation, and
+        as measures the score, the gap to the best other segmentation, whether the ids give the
+        part again, the best segmentation's score and the gap from there to the second best."""
         lattice, merged = Lattice(self, parts), self._merged_all(parts)
         flat = np.fromiter(itertools.chain.from_iterable(merged), np.int32)
-        ends = np.cumsum([len(ids) for ids in merged])
-        starts = np.append(0, ends[:-1])
+        sizes = np.fromiter(map(len, merged), np.int64)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
         scores = np.add.reduceat(self.score[flat], starts)
         best = lattice.best[lattice.last]
-        top, sizes, second = lattice.search()
+        top, top_sizes, second = lattice.search()
         # where merging gives the best segmentation, the second best is the other one
         gaps = scores - np.where(best <= scores, second, best)
-        top, tops = top.tobytes(), (4 * np.cumsum(sizes)).tolist()
         # the names of all pieces in a row, and where those of each part end in it
         names = "".join(map(self.names.__getitem__, flat.tolist()))
         stops = np.cumsum(self.width[flat])[ends - 1].tolist()
         as_bytes = np.logical_or.reduceat(self.is_byte[flat], starts).tolist()
-        raw, at, start, first = flat.tobytes(), 0, 0, 0
-        for part, ids, end, stop, odd, score, gap, last, high, room in zip(
-                parts, merged, ends.tolist(), stops, as_bytes, scores.tolist(), gaps.tolist(), tops,
-                best.tolist(), (best - second).tolist()):
-            same = self._joined(ids) == part if odd else names[start:stop] == part
-            yield raw[4 * at:4 * end], score, gap, min(gap, 0.0), same, top[first:last], high, room
-            at, start, first = end, stop, last
-
-    def _cut(self, texts: list[str]) -> list[tuple[list[str], list[tuple]]]:
-        """The parts of every text, and what ``_solved`` says about each."""
+        same = [self._joined(ids) == part if odd else names[start:stop] == part
+                for part, ids, start, stop, odd in zip(parts, merged, [0, *stops], stops, as_bytes)]
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+        self.merges, self.tops = self.merges.plus(Runs(flat, sizes)), self.tops.plus(Runs(top, top_sizes))
+        self.measures = np.hstack([self.measures, [scores, gaps, same, best, best - second]])
+
+    def _cut(self, texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
+        """The parts of every text, and their numbers."""
         cut = [self.parts.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:  # what is still in use comes back from the older half
-            self.known, self.older = {}, self.known
-        known, older, new = self.known, self.older, []
-        for part in set().union(*cut):
-            if part not in known:
-                if part in older:
-                    known[part] = older[part]
-                else:
-                    new.append(part)
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        new = list(set().union(*cut).difference(self.known))
         for at in range(0, len(new), 20_000):
-            known.update(zip(new[at:at + 20_000], self._solved(new[at:at + 20_000])))
-        return [(parts, [known[p] for p in parts]) for parts in cut]
+            self._learn(new[at:at + 20_000])
+        return [(parts, np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))) for parts in cut]
 
     def encode_all(self, texts: list[str]) -> list[tuple[bytes, float, float, bool]]:
         """For every text its ids as 32-bit numbers, their score, by how much the best
         other segmentation falls short of it (infinite if there is none, negative if that
         has the higher score), and whether the ids decode to the text again."""
-        return [self._whole(solved) for _, solved in self._cut(texts)]
+        return [self._whole(numbers) for _, numbers in self._cut(texts)]
 
     def encode_with_best(self, texts: list[str], n: int) -> list[tuple[tuple, list[tuple[float, bytes]]]]:
         """What ``encode_all`` gives, and score and ids of the ``n`` best segmentations, best first.
@@ -288,42 +305,36 @@ class PieceLattice:
         segmentation costs least, so the search for paths runs over those.
         """
         cut = self._cut(texts)
-        places = []
-        for parts, solved in cut:
-            costs = [s[7] for s in solved]
-            if n == 2 and costs:  # one place is found without sorting
-                places.append([costs.index(min(costs))])
-            else:
-                places.append(heapq.nsmallest(n - 1, range(len(parts)), key=costs.__getitem__))
+        places = [np.argsort(self.measures[4, numbers], kind="stable")[:n - 1].tolist() for _, numbers in cut]
         open_parts = list({parts[i] for (parts, _), chosen in zip(cut, places) for i in chosen})
         lattice = Lattice(self, open_parts) if open_parts else None
         found = {part: list(itertools.islice(lattice.paths(i), n)) for i, part in enumerate(open_parts)}
-        return [(self._whole(solved), self._best(parts, solved, chosen, found, n))
-                for (parts, solved), chosen in zip(cut, places)]
+        return [(self._whole(numbers), self._best(numbers, {i: found[parts[i]] for i in chosen}, n))
+                for (parts, numbers), chosen in zip(cut, places)]
 
-    @staticmethod
-    def _best(parts: list[str], solved: list[tuple], places: list[int], found: dict, n: int) -> list[tuple[float, bytes]]:
+    def _best(self, numbers: np.ndarray, options: dict[int, list], n: int) -> list[tuple[float, bytes]]:
+        """The ``n`` best segmentations of a text, from the ``options`` of its parts that may change."""
         ways = [(0.0, ())]
-        for i in places:
-            options = found[parts[i]]
-            ways = heapq.nsmallest(n, [(loss + options[0][0] - score, (*changes, ids)) for loss, changes in ways
-                                       for score, ids in options], key=lambda way: way[0])
-        score, ids, best = sum(s[6] for s in solved), [s[5] for s in solved], []
+        for i, choices in sorted(options.items()):
+            ways = heapq.nsmallest(n, [(loss + choices[0][0] - score, (*changes, (i, ids))) for loss, changes in ways
+                                       for score, ids in choices], key=lambda way: way[0])
+        (ids, starts), score, best = self.tops.joined(numbers), float(self.measures[3, numbers].sum()), []
         for loss, changes in ways:
-            for i, change in zip(places, changes):
-                ids[i] = np.array(change, np.int32).tobytes()
-            best.append((score - loss, b"".join(ids)))
+            row, at = [], 0
+            for i, change in changes:
+                row += [ids[at:starts[i]], np.array(change, np.int32).tobytes()]
+                at = starts[i + 1]
+            best.append((score - loss, b"".join([*row, ids[at:]])))
         return best
 
-    @staticmethod
-    def _whole(solved: Iterable[tuple]) -> tuple[bytes, float, float, bool]:
-        columns = list(zip(*solved))
-        if not columns:
+    def _whole(self, numbers: np.ndarray) -> tuple[bytes, float, float, bool]:
+        if not len(numbers):
             return b"", 0.0, float("inf"), True
-        ids, scores, gaps, gains, same = columns[:5]
+        scores, gaps, same = self.measures[:3, numbers]
         # the best other segmentation changes every part that gains by it, or else the
         # one that loses least
-        return b"".join(ids), sum(scores), sum(gains) or min(gaps), all(same)
+        gap = np.minimum(gaps, 0.0).sum() or gaps.min()
+        return self.merges.joined(numbers)[0], float(scores.sum()), float(gap), bool(same.all())
 
     def encode(self, text: str) -> tuple[bytes, float, float, bool]:
         return self.encode_all([text])[0]
