@@ -3,6 +3,7 @@
 import os
 import re
 import textwrap
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -225,6 +226,26 @@ def test_all_trusted_text_makes_the_model(spark, monkeypatch):
     assert {r.doc_id: r.perplexity for r in perplexity.judged(docs, labels).collect()} == expected
 
 
+def test_scoring_drops_the_shuffled_grams_of_each_part(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(f"w{j}" for j in rng.integers(0, 5000, 2000)), "en") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        found = disk.getAllFiles()
+        return {found.apply(i).getPath(): found.apply(i).length() for i in range(found.size())}
+
+    before = files()
+    assert perplexity.judged(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality")).count() == 60
+    for _ in range(50):  # files go in the background
+        left = sum(size for path, size in files().items() if path not in before)
+        if left < 100_000:
+            break
+        time.sleep(0.2)
+    assert left < 100_000
+
+
 def test_limit_lies_within_trusted_text(spark):
     rng = np.random.default_rng(6)
     rows = [(i, " ".join(f"w{j}" for j in rng.integers(0, 60, 80)), "en") for i in range(60)]
