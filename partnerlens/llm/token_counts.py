Token counts: encode words that come again only once

Symptom: Counting the tokens of a corpus takes far more CPU than reading it; nearly all of it is the tokenizer in Python.
Evidence: On 0.51 GB of documents the tasks took 872 seconds a GB, 854 of them Python CPU. Most words of a text are ones the tokenizer has just encoded for other texts.
Fix: Where the tokenizer lets words stand alone, texts are cut at white space. A word that comes again is encoded once per batch and its number of tokens added up; all other words are still encoded as joined text. Other tokenizers still get whole texts.
Effect: at 0.6 GB of input CPU 812 -> 604 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 69 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7702 -> 5533 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 178 -> 129 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 277 -> 225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,18 +5,25 @@ looks only ahead, so once two encodings start a word at the same place, they agr
 from there on.  Neighbouring chunks are spliced at such a place in their overlap,
 short of the end of the first, where its cut could still show.  If an overlap holds
 none, it is widened.
+
+Other texts share most of their words, so a word that comes again is encoded once and its
+number of tokens added up from then on.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from collections import Counter
 from functools import lru_cache
+from itertools import chain
 
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from partnerlens.llm.common import read_table
 
@@ -26,6 +33,13 @@ OVERLAP = 400
 # Words that must follow a splice in the first chunk.
 CLEARANCE = 3
 LIMIT = 512
+# Texts that are encoded at a time, and words whose number of tokens is remembered.
+TOGETHER = 32
+REMEMBERED = 50_000
+# Words with the white space before them.  The control characters \x1c to \x1f are white
+# space to Python but not to the splitter.
+WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+WHOLE = re.compile(r"(?s).+")
 
 
 @lru_cache(maxsize=2)
@@ -77,6 +91,38 @@ def count_tokens(loaded: Tokenizer, text: str, chunk: int = CHUNK, overlap: int
     return total + n - after
 
 
+def _parts(loaded: Tokenizer) -> re.Pattern:
+    """What a text can be cut into so that the tokens of the parts are those of the text.
+
+    A byte-level splitter starts anew at white space after a word, so each word stands
+    alone.  Other tokenizers, and special strings that reach over white space, can look at
+    the words around, so there the text stays whole.
+    """
+    splitter = loaded.pre_tokenizer
+    alone = (isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+             and loaded.normalizer is None
+             and not any(t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content)
+                         for t in loaded.get_added_tokens_decoder().values()))
+    return WORDS if alone else WHOLE
+
+
+def count_all(loaded: Tokenizer, texts: list[str]) -> list[int]:
+    """Number of tokens of each text without added special tokens."""
+    def encoded(some: list[str]) -> list[int]:
+        return [len(e) for e in loaded.encode_batch_fast(some, add_special_tokens=False)]
+
+    parts, known, counts = _parts(loaded), {}, []
+    for at in range(0, len(texts), TOGETHER):
+        words = [parts.findall(t) for t in texts[at:at + TOGETHER]]
+        new = [[w for w in own if w not in known] for own in words]
+        rest = encoded(["".join(own) for own in new])
+        counts += [n + sum([known[w] for w in own if w in known]) for n, own in zip(rest, words)]
+        if len(known) < REMEMBERED:
+            again = [w for w, n in Counter(chain.from_iterable(new)).items() if n > 1]
+            known.update(zip(again, encoded(again)))
+    return counts
+
+
 def counted(docs: DataFrame, path: str, limit: int = LIMIT, id_column: str = "doc_id",
             text: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) for every row; NULL counts as empty.
@@ -93,10 +139,7 @@ def counted(docs: DataFrame, path: str, limit: int = LIMIT, id_column: str = "do
         counts = pd.Series(0, index=texts.index, dtype="int64")
         texts = texts.fillna("")
         long = texts.str.len() > CHUNK
-        for at in range(0, len(texts), 64):
-            short = texts.iloc[at:at + 64][~long.iloc[at:at + 64]]
-            counts[short.index] = [len(e) for e in loaded.encode_batch_fast(
-                short.tolist(), add_special_tokens=False)]
+        counts[~long] = count_all(loaded, texts[~long].tolist())
         for i in texts.index[long]:
             counts[i] = count_tokens(loaded, texts[i])
         return counts

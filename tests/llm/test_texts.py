@@ -184,6 +184,33 @@ def test_spliced_token_counts(docs):
     assert sorted(r.n_tokens for r in got) == sorted(whole(t) for _, t in TEXTS)
 
 
+@pytest.mark.parametrize("file", [token_counts.TOKENIZER, "word_bpe_49k.json"])
+def test_words_that_come_again_are_encoded_once(file):
+    loaded = token_counts.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    # white space of all kinds between, before and after words; made up for the test
+    gaps = [" ", "  ", "\n", " \n  ", "\t ", "\r\n", "\x1c", " \x1f ", "\x85 ", "\u00a0", " \u2003 ", "\u3000", "\u200b "]
+    texts = [gap.join(["", "it's", "word", "1,5", "!?", "<|endoftext|>", "é漢字", "🦊", "'re", "word", ""]) for gap in gaps]
+    texts = [*texts, "", " ", *texts, *[CLEAN] * 100]
+    assert token_counts.count_all(loaded, texts) == [len(loaded.encode(t, add_special_tokens=False)) for t in texts]
+
+
+def test_repeated_words_cost_no_encoding():
+    class Counting:
+        def __init__(self, loaded):
+            self.loaded, self.characters = loaded, 0
+
+        def __getattr__(self, name):
+            return getattr(self.loaded, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.characters += sum(map(len, texts))
+            return self.loaded.encode_batch_fast(texts, **options)
+
+    loaded = Counting(token_counts.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER)))
+    token_counts.count_all(loaded, [CLEAN] * 1000)
+    assert loaded.characters < 50 * len(CLEAN)
+
+
 def test_perplexity_tells_noise_from_trusted_text(spark):
     rng = np.random.default_rng(5)
     common = [f"w{i}" for i in range(60)]
