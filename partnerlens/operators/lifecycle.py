Order state conflicts: shuffle the order log once, and less of the ledger

Symptom: order_state_conflicts shuffles twice as much as it reads, and the shuffled data grows with the log and the ledger.
Evidence: Over 0.09 GB it wrote and read 189 MB of shuffle. The log was grouped by order, time and state and then again by order (28 and 24 MB). Ledger units carried texts and wide amounts that the report doesn't use (84 and 53 MB).
Fix: The latest state comes from one grouping by order, which each task starts before the shuffle. Ledger units carry the state of bookings and the commission of paid rows only, and unpaid payouts are left out at the scan.
Effect: at 1 GB of input CPU 645 -> 498 s, shuffle 2.00 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 319 MB; at 6 GB of input CPU 2367 -> 1904 s, shuffle 12.35 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 592 -> 529 s, shuffle 1.93 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 369 -> 319 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.ledger import (
-    DEFAULT_END, DEFAULT_SINCE, USD_TYPE, as_date, booked_from, is_booking, month_start, usd)
+    DEFAULT_END, DEFAULT_SINCE, USD_TYPE, as_date, booked_from, is_booking, month_start, ts_lit, usd)
 
 # Parameters of the fraud review as it is usually run.
 REVIEW_SINCE = "2020-01-01"
@@ -194,17 +194,20 @@ def order_state_conflicts(actions: DataFrame, action_log: DataFrame) -> DataFram
     'processing' before any other state.  Orders that only the ledger has are no conflict,
     because the log is partial.  ``paid_usd`` is the commission paid on the order.
     """
-    latest = (action_log.groupBy("id", "updated_at", _state_rank().alias("rank"))
-              .agg(F.min("action_state").alias("state"))
-              .groupBy("id").agg(F.max(F.struct("updated_at", "rank", "state")).alias("last"))
-              .select("id", F.col("last.state").alias("log_state"),
-                      F.col("last.updated_at").alias("log_updated_at")))
-    units = (actions.where(F.col("type").isin("action", "referral") & (F.col("action_type") == "booking"))
-             .select("id", "internal_id", "type", "action_state", usd("affiliate_commission").alias("commission"))
+    # the smallest is the latest row; counting time and rank backwards lets the first state
+    # of the alphabet win among equals
+    state, time = F.col("action_state"), F.col("updated_at")
+    order = F.struct(time.isNull(), ts_lit("1970-01-01") - time, -_state_rank(), state.isNull(), state.alias("state"))
+    latest = (action_log.groupBy("id").agg(F.min(order).alias("last"), F.max(time).alias("log_updated_at"))
+              .select("id", F.col("last.state").alias("log_state"), "log_updated_at"))
+    own, paid = F.col("type") == "action", state == "paid"
+    # unpaid payouts tell nothing about an order
+    units = (actions.where(((F.col("type") == "referral") & paid | own) & (F.col("action_type") == "booking"))
+             .select("id", "internal_id", F.when(own, state).alias("state"),
+                     *[F.when(paid, F.col(c)).alias(c) for c in ("affiliate_commission", "rate_usd")])
              .dropDuplicates(["id", "internal_id"]))
-    ledger = units.groupBy("id").agg(
-        F.array_sort(F.collect_set(F.when(F.col("type") == "action", F.col("action_state")))).alias("ledger_states"),
-        F.sum(F.when(F.col("action_state") == "paid", F.col("commission"))).alias("paid_usd"))
+    ledger = units.groupBy("id").agg(F.array_sort(F.collect_set("state")).alias("ledger_states"),
+                                     F.sum(usd("affiliate_commission")).alias("paid_usd"))
     shown = F.coalesce("ledger_states", F.expr("CAST(array() AS array<string>)"))
     return (latest.join(ledger, "id", "left")
             .where(~F.array_contains(shown, F.col("log_state")))

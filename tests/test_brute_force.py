@@ -9,8 +9,11 @@ from statistics import NormalDist
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from partnerlens.operators.lifecycle import order_state_conflicts
 from partnerlens.plans import reports
+from partnerlens.sources import SCHEMAS
 from tests.conftest import data_dir
 
 FIRST, LAST = dt.date(2014, 1, 1), dt.date(2020, 11, 1)
@@ -259,6 +262,26 @@ def test_order_state_conflicts(spark, world):
     same(reports.order_state_conflicts(spark, world.folder), expected, 1)
 
 
+def test_order_state_conflicts_on_odd_rows(spark):
+    at = [dt.datetime(2021, 3, d) for d in range(1, 4)]
+    log = [("a", "paid", at[0]), ("a", "odd", at[2]), ("a", "Odd", at[2]), ("b", "odd", at[1]), ("b", "paid", at[1]),
+           ("c", "paid", None), ("c", "cancelled", at[0]), ("d", None, at[0]), ("e", "paid", None), ("f", "paid", at[0]),
+           (None, "paid", at[0])]
+    ledger = [("a", 1, "action", "paid", 500), ("a", 1, "action", "paid", 500), ("a", 2, "referral", "paid", None),
+              ("b", 3, "referral", "cancelled", 700), ("f", 4, "action", "paid", 1), (None, 5, "action", "paid", 1)]
+    rows = lambda data, names, table: spark.createDataFrame(
+        [{**dict.fromkeys(SCHEMAS[table].names), "action_type": "booking", **dict(zip(names, r))} for r in data],
+        SCHEMAS[table])
+    found = order_state_conflicts(
+        rows([(*r, Decimal(2)) for r in ledger],
+             ("id", "internal_id", "type", "action_state", "affiliate_commission", "rate_usd"), "actions"),
+        rows(log, ("id", "action_state", "updated_at"), "action_log"))
+    assert {tuple(r) for r in found.withColumn("ledger_states", F.array_join("ledger_states", ",")).collect()} == {
+        ("a", "Odd", at[2], "paid", Decimal(10)), ("b", "paid", at[1], "", Decimal(0)),
+        ("c", "cancelled", at[0], "", Decimal(0)), ("e", "paid", None, "", Decimal(0)),
+        (None, "paid", at[0], "", Decimal(0))}
+
+
 def test_self_referral_screen(spark, world):
     units = defaultdict(set)
     for a in world.actions:

@@ -53,6 +53,12 @@ def test_fact_table_scanned_once(spark, name, table):
     assert text.count(f"{table}.parquet") == 1
 
 
+def test_order_log_is_shuffled_once(spark):
+    text = plan_text(reports.order_state_conflicts(spark, data_dir("sf0.001")))
+    log = text[:text.index("action_log.parquet")]
+    assert log.count("Exchange hashpartitioning") == 1
+
+
 def test_scan_reads_only_needed_columns(spark):
     df = reports.grouped_describe(spark, data_dir("sf0.001"))
     text = plan_text(df)
